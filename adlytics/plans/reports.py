@@ -30,6 +30,22 @@ def top_articles_by_domain(tagloads: DataFrame, k: int = 5) -> DataFrame:
     return top.select("domain", "url", "tagloads")
 
 
+def daily_product_clicks(clicks: DataFrame) -> DataFrame:
+    """Clicks per (UTC day, brand, product, product name); timeless clicks
+    are left out. The compact state the final-week reports are built from."""
+    day = F.to_date("event_created_at")
+    return (clicks.where(F.col("event_created_at").isNotNull())
+            .groupBy(day.alias("day"), "brand_id", "product_id", "product_name")
+            .agg(F.count(F.lit(1)).alias("clicks")))
+
+
+def final_week_bounds(daily: DataFrame, days: int = 7) -> DataFrame:
+    """One row: the latest day with clicks and the day `days - 1` before it.
+    The day of the latest time is the latest of the days."""
+    latest = daily.agg(F.max("day").alias("max_day"))
+    return latest.select(F.date_sub("max_day", days - 1).alias("min_day"), "max_day")
+
+
 def click_final_week_bounds(clicks: DataFrame, days: int = 7) -> DataFrame:
     """One row: the UTC day of the latest click and the day `days - 1` before."""
     latest = clicks.agg(F.max("event_created_at").alias("_latest"))
@@ -38,24 +54,30 @@ def click_final_week_bounds(clicks: DataFrame, days: int = 7) -> DataFrame:
                          max_day.alias("max_day"))
 
 
-def final_week_product_clicks(clicks: DataFrame, days: int = 7) -> DataFrame:
-    """Clicks per (brand, product, product name) in the final `days` days."""
-    bounds = click_final_week_bounds(clicks, days)
-    day = F.to_date(clicks["event_created_at"])
-    # The bounds are a single row computed from the data: broadcasting it is
+def final_week_from_daily(daily: DataFrame, days: int = 7) -> DataFrame:
+    """Clicks per (brand, product, product name) over the final window."""
+    bounds = final_week_bounds(daily, days)
+    # The bounds are one row computed from the data: broadcasting it is
     # bounded by construction, and the range test then runs map-side.
-    in_window = clicks.join(F.broadcast(bounds),
-                            day.between(bounds["min_day"], bounds["max_day"]))
+    in_window = daily.join(F.broadcast(bounds),
+                           daily["day"].between(bounds["min_day"], bounds["max_day"]))
     return (in_window.groupBy("brand_id", "product_id", "product_name")
-            .agg(F.count(F.lit(1)).alias("clicks")))
+            .agg(F.sum("clicks").cast("long").alias("clicks")))
 
 
-def top_clicked_products_final_week(clicks: DataFrame, products: DataFrame | None = None,
-                                    days: int = 7, k: int = 3) -> DataFrame:
-    """Per brand, the k most-clicked products of the final week; ties to the
-    smaller product id. With a catalogue, each kept row appears once per
-    catalogue row of its product id (once if there is none)."""
-    counts = final_week_product_clicks(clicks, days)
+def final_week_product_clicks(clicks: DataFrame, days: int = 7) -> DataFrame:
+    """Clicks per (brand, product, product name) in the final `days` days.
+
+    Clicks are first reduced to daily counts (a partial aggregate before the
+    shuffle), so the window test and the final sum see one row per group and
+    day instead of one per click.
+    """
+    return final_week_from_daily(daily_product_clicks(clicks), days)
+
+
+def top_clicked_from_daily(daily: DataFrame, products: DataFrame | None = None,
+                           days: int = 7, k: int = 3) -> DataFrame:
+    counts = final_week_from_daily(daily, days)
     top = top_k_per_group(counts, ["brand_id"],
                           [F.desc("clicks"), F.asc_nulls_last("product_id")], k)
     if products is not None:
@@ -64,13 +86,24 @@ def top_clicked_products_final_week(clicks: DataFrame, products: DataFrame | Non
     return top.select("brand_id", "product_id", "product_name", "clicks")
 
 
-def fill_rate_by_domain(mounts: DataFrame, tagloads: DataFrame) -> DataFrame:
-    """Mount rows per page view for each domain, matched on domain as given.
+def top_clicked_products_final_week(clicks: DataFrame, products: DataFrame | None = None,
+                                    days: int = 7, k: int = 3) -> DataFrame:
+    """Per brand, the k most-clicked products of the final week; ties to the
+    smaller product id. With a catalogue, each kept row appears once per
+    catalogue row of its product id (once if there is none)."""
+    return top_clicked_from_daily(daily_product_clicks(clicks), products, days, k)
+
+
+def domain_counts(df: DataFrame, name: str) -> DataFrame:
+    return df.groupBy("domain").agg(F.count(F.lit(1)).alias(name))
+
+
+def fill_rate_from_counts(mount_counts: DataFrame, tagload_counts: DataFrame) -> DataFrame:
+    """Full join of per-domain counts (domain, mounts) and (domain, tagloads).
 
     NULL domains never match, so a NULL-domain row can appear from each side.
     """
-    m = mounts.groupBy("domain").agg(F.count(F.lit(1)).alias("mounts"))
-    t = tagloads.groupBy("domain").agg(F.count(F.lit(1)).alias("tagloads"))
+    m, t = mount_counts, tagload_counts
     joined = m.join(t, m["domain"] == t["domain"], "full")
     mounts_n = F.coalesce(m["mounts"], F.lit(0)).cast("long")
     tagloads_n = F.coalesce(t["tagloads"], F.lit(0)).cast("long")
@@ -82,6 +115,12 @@ def fill_rate_by_domain(mounts: DataFrame, tagloads: DataFrame) -> DataFrame:
     )
 
 
+def fill_rate_by_domain(mounts: DataFrame, tagloads: DataFrame) -> DataFrame:
+    """Mount rows per page view for each domain, matched on domain as given."""
+    return fill_rate_from_counts(domain_counts(mounts, "mounts"),
+                                 domain_counts(tagloads, "tagloads"))
+
+
 def advertised_reach(impressions: DataFrame) -> DataFrame:
     """One row: distinct non-NULL devices among impression rows."""
     return impressions.agg(F.count_distinct("did").alias("unique_users_advertised_to"))

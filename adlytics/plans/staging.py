@@ -138,3 +138,12 @@ def clicks(events: DataFrame, names: tuple[str, ...] = (PRODUCT_CLICK,)) -> Data
 def clicks_with_aliases(events: DataFrame) -> DataFrame:
     """Click fact accepting the alternative click event spellings."""
     return clicks(events, CLICK_ALIASES)
+
+
+def event_documents(events: DataFrame) -> DataFrame:
+    """Each raw event row as one JSON document (`line`): every field at every
+    depth present, NULLs as JSON null, timestamps as UTC ISO-8601 text with
+    microseconds and prices with all nine decimals. Parsing a line back with
+    the event schema gives the input row."""
+    row = F.struct(*[F.col(f.name) for f in schemas.EVENT.fields])
+    return events.select(to_json_text(row, keep_nulls=True).alias("line"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import hashlib
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -32,12 +32,15 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared folder the cluster names for checkpoints, if any."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    return spark.conf.get("spark.checkpoint.dir", None) or None
+    """The shared folder the cluster names for checkpoints, if any.
+
+    The setting itself is preferred to the context's folder, which Spark
+    suffixes with a per-application id.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        return configured
+    return spark.sparkContext.getCheckpointDir() or None
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -55,6 +58,24 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def storage_root(spark: SparkSession) -> str:
-    """Folder under the shared checkpoint location where tables are stored."""
-    root = ensure_checkpoint_dir(spark).rstrip("/")
-    return f"{root}/adlytics-tables-{os.getpid()}"
+    """Folder where the library stores its tables and streaming progress.
+
+    `spark.adlytics.tables.dir` names it explicitly; otherwise it lies under
+    the shared checkpoint folder, so state survives the loss of executors and
+    a rerun of the driver resumes from it.
+    """
+    explicit = spark.conf.get("spark.adlytics.tables.dir", None)
+    if explicit:
+        return explicit.rstrip("/")
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/adlytics-tables"
+
+
+def table_location(spark: SparkSession, name: str, *sources: str) -> str:
+    """Folder of a stored table derived from the given input locations.
+
+    The folder is named after the table and a digest of its inputs, so tables
+    built from different inputs never share state (landing manifests,
+    streaming checkpoints, merge progress).
+    """
+    digest = hashlib.sha1("\n".join(sources).encode("utf-8")).hexdigest()[:16]
+    return f"{storage_root(spark)}/{name}/{digest}"

@@ -13,20 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 _VERSION_PREFIX = "v="
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
+    fs, hpath = filesystem(spark, path)
     return bool(fs.exists(hpath))
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Base names of the entries directly in a folder; empty if it is missing."""
-    fs, hpath = _fs(spark, path)
+    fs, hpath = filesystem(spark, path)
     if not fs.exists(hpath):
         return []
     return sorted(str(status.getPath().getName()) for status in fs.listStatus(hpath))
@@ -34,10 +34,21 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 def write_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file (used as a commit marker)."""
-    fs, hpath = _fs(spark, path)
+    fs, hpath = filesystem(spark, path)
     fs.create(hpath, True).close()
 
 
+def committed_runs(spark: SparkSession, folder: str, prefix: str = "run=") -> list[int]:
+    """Numbers n of the subfolders `<prefix><n>` of folder that hold a
+    `_SUCCESS` marker, ascending."""
+    runs = []
+    for name in list_names(spark, folder):
+        if name.startswith(prefix) and name[len(prefix):].isdigit():
+            if path_exists(spark, f"{folder}/{name}/_SUCCESS"):
+                runs.append(int(name[len(prefix):]))
+    return sorted(runs)
+
+
 def _versions(spark: SparkSession, table: str) -> list[tuple[int, bool]]:
     found = []
     for name in list_names(spark, table):
