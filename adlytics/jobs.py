@@ -164,12 +164,12 @@ def build_campaign_dimension(spark: SparkSession, root: str) -> DataFrame:
 
 def top_articles_by_domain(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
-    report = reports.top_articles_by_domain(staging.tagloads(i.events()))
+    report = reports.top_articles_by_domain(staging.tagloads(i.events(), carry=2))
     return _stored(report, i, "top_articles_by_domain", "ad_events")
 
 
 def article_tagload_counts(spark: SparkSession, root: str) -> DataFrame:
-    return reports.article_tagload_counts(staging.tagloads(Inputs(spark, root).events()))
+    return reports.article_tagload_counts(staging.tagloads(Inputs(spark, root).events(), carry=2))
 
 
 def click_final_week_bounds(spark: SparkSession, root: str) -> DataFrame:
@@ -189,47 +189,61 @@ def top_clicked_products_final_week(spark: SparkSession, root: str) -> DataFrame
 def fill_rate_by_domain(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
     events = i.events()
-    report = reports.fill_rate_by_domain(staging.mounts(events), staging.tagloads(events))
+    report = reports.fill_rate_from_counts(
+        reports.domain_mount_totals(staging.mount_sizes(events)),
+        reports.domain_counts(staging.tagloads(events, carry=1), "tagloads"))
     return _stored(report, i, "fill_rate_by_domain", "ad_events")
 
 
+def _devices(i: Inputs) -> DataFrame:
+    """Device and brand of each impression row, read without product text."""
+    return staging.impression_keys(i.events(), ("brand_id",), ("did",))
+
+
+def _shown_products(i: Inputs) -> DataFrame:
+    """Event, product and brand of each impression row."""
+    return staging.impression_keys(i.events(), ("product_id", "brand_id"), ("eid",))
+
+
 def advertised_reach(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
-    report = reports.advertised_reach(staging.impressions(i.events()))
+    report = reports.advertised_reach(_devices(i))
     return _stored(report, i, "advertised_reach", "ad_events")
 
 
 def reach_by_brand(spark: SparkSession, root: str) -> DataFrame:
-    return reports.reach_by_brand(staging.impressions(Inputs(spark, root).events()))
+    return reports.reach_by_brand(_devices(Inputs(spark, root)))
 
 
 def approx_advertised_reach(spark: SparkSession, root: str) -> DataFrame:
-    return reports.approx_advertised_reach(staging.impressions(Inputs(spark, root).events()))
+    return reports.approx_advertised_reach(_devices(Inputs(spark, root)))
 
 
 def approx_reach_by_brand(spark: SparkSession, root: str) -> DataFrame:
-    return reports.approx_reach_by_brand(staging.impressions(Inputs(spark, root).events()))
+    return reports.approx_reach_by_brand(_devices(Inputs(spark, root)))
 
 
 def attribute_impressions_to_campaigns(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
-    return attribution.attribute_impressions(staging.impressions(i.events()), i.campaigns())
+    keys = staging.impression_keys(i.events(), ("product_id", "brand_id"), ("eid", "did", "pvid"))
+    return attribution.attribute_impressions(keys, i.campaigns())
 
 
 def campaign_product_impressions(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
-    return attribution.campaign_product_impressions(staging.impressions(i.events()), i.campaigns())
+    return attribution.campaign_product_impressions(_shown_products(i), i.campaigns())
 
 
 def top_product_per_campaign(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
-    report = attribution.top_product_per_campaign(staging.impressions(i.events()), i.campaigns())
+    report = attribution.top_product_per_campaign(_shown_products(i), i.campaigns())
     return _stored(report, i, "top_product_per_campaign", "ad_events", "campaign_versions")
 
 
 def reach_by_campaign_version(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
-    return attribution.reach_by_campaign_version(staging.impressions(i.events()), i.campaigns())
+    keys = staging.impression_keys(i.events(), ("brand_id",), ("did",))
+    return attribution.reach_by_campaign_version(keys, i.campaigns())
 
 
 # --- incremental maintenance --------------------------------------------------------

@@ -98,6 +98,11 @@ def domain_counts(df: DataFrame, name: str) -> DataFrame:
     return df.groupBy("domain").agg(F.count(F.lit(1)).alias(name))
 
 
+def domain_mount_totals(sizes: DataFrame) -> DataFrame:
+    """(domain, mounts) from per-event mount list sizes."""
+    return sizes.groupBy("domain").agg(F.sum("mounts").cast("long").alias("mounts"))
+
+
 def fill_rate_from_counts(mount_counts: DataFrame, tagload_counts: DataFrame) -> DataFrame:
     """Full join of per-domain counts (domain, mounts) and (domain, tagloads).
 

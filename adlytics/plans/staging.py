@@ -48,19 +48,25 @@ def tagload_events(events: DataFrame) -> DataFrame:
     return events.where(name_is(TAGLOADED) & context("pvid").isNotNull())
 
 
-def tagloads(events: DataFrame) -> DataFrame:
+TAGLOAD_CARRY = ("domain", "url", "publisher_id", "did", "ua")
+
+
+def tagloads(events: DataFrame, carry: int = len(TAGLOAD_CARRY)) -> DataFrame:
     """Page-view fact: one row per pvid, whole from its earliest page-view
-    event (event time, NULL last). Replayed copies change nothing."""
+    event (event time, NULL last). Replayed copies change nothing.
+
+    Ties on time fall to the context fields in `TAGLOAD_CARRY` order, so
+    keeping only the first `carry` of them picks the same values for those:
+    a report that needs only domain and url reads and shuffles nothing else.
+    """
+    kept = list(TAGLOAD_CARRY[:carry])
     flat = tagload_events(events).select(
         context("pvid").alias("pvid"),
         event_time().alias("_t"),
-        *[context(c).alias(c) for c in ("domain", "url", "publisher_id", "did", "ua")],
+        *[context(c).alias(c) for c in kept],
     )
-    picked = first_row_per_key(
-        flat, ["pvid"], F.col("_t"),
-        ["domain", "url", "publisher_id", "did", "ua"], "tagload_at",
-    )
-    return picked.select(*schemas.TAGLOADS_COLUMNS)
+    picked = first_row_per_key(flat, ["pvid"], F.col("_t"), kept, "tagload_at")
+    return picked.select(*[c for c in schemas.TAGLOADS_COLUMNS if c in picked.columns])
 
 
 def page_views_from_any_event(events: DataFrame) -> DataFrame:
@@ -94,6 +100,18 @@ def mounts(events: DataFrame, names: tuple[str, ...] = (MOUNTS,)) -> DataFrame:
     )
 
 
+def mount_sizes(events: DataFrame, names: tuple[str, ...] = (MOUNTS,)) -> DataFrame:
+    """Per mount event that gives mount rows: its domain and how many rows
+    (`mounts`, the length of its mount list, NULL elements included).
+
+    Summing `mounts` by domain equals counting the mount fact's rows by
+    domain, without building one row per ad unit first.
+    """
+    size = F.size(payload("mounts"))
+    return events.where(name_is(*names) & (size > 0)).select(
+        context("domain").alias("domain"), size.alias("mounts"))
+
+
 def mounts_with_aliases(events: DataFrame) -> DataFrame:
     """Mount fact accepting the alternative mount event spellings."""
     return mounts(events, MOUNT_ALIASES)
@@ -120,6 +138,26 @@ def impressions(events: DataFrame) -> DataFrame:
     )
 
 
+def impression_keys(events: DataFrame, product_fields: tuple[str, ...],
+                    context_fields: tuple[str, ...] = ()) -> DataFrame:
+    """The impression fact cut to a few columns: event time, the named
+    context fields and, per product shown, the named product fields.
+
+    Same rows as `impressions` (an empty or NULL product list gives none, a
+    NULL element one row of NULLs), but only the named fields are read from
+    storage: the product list is narrowed before it is exploded, so long
+    text such as names and links never leaves the scan.
+    """
+    narrow = events.where(name_is(PRODUCT_IMPRESSIONS)).select(
+        event_time().alias("event_created_at"),
+        *[context(c).alias(c) for c in context_fields],
+        F.arrays_zip(*[payload("products")[f].alias(f) for f in product_fields]).alias("_ps"),
+    )
+    exploded = narrow.select("event_created_at", *context_fields, F.explode("_ps").alias("_p"))
+    return exploded.select("event_created_at", *context_fields,
+                           *[F.col("_p")[f].alias(f) for f in product_fields])
+
+
 def clicks(events: DataFrame, names: tuple[str, ...] = (PRODUCT_CLICK,)) -> DataFrame:
     """Click fact: one row per click event; duplicate and NULL click ids kept."""
     return events.where(name_is(*names)).select(
