@@ -81,23 +81,29 @@ def pack_event_documents(spark: SparkSession, root: str) -> DataFrame:
     return _stored(staging.event_documents(i.events()), i, "raw_documents", "ad_events")
 
 
+def _parsed_lines(i: Inputs) -> DataFrame:
+    """Every JSON line parsed once and stored with its reason (NULL when it
+    parses). The accepted and the set-aside rows are then two cheap column
+    filters over one pass; a filter on the reason of an unstored parse is
+    pushed into the parse and would re-run it for each rule it tests."""
+    return _stored(event_lines.parse_lines(i.lines()), i, "parsed_lines", "event_lines")
+
+
 def parse_event_lines(spark: SparkSession, root: str) -> DataFrame:
     """Typed events parsed from the raw JSON lines; bad lines quarantined."""
     i = Inputs(spark, root)
-    parsed = event_lines.parse_lines(i.lines())
+    parsed = _parsed_lines(i)
     store.publish(event_lines.rejected_lines(parsed), i.location("line_quarantine", "event_lines"))
     return event_lines.parsed_as_text(parsed)
 
 
 def event_line_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Raw JSON lines that cannot be parsed, with their file and the reason."""
-    i = Inputs(spark, root)
-    return event_lines.rejected_lines(event_lines.parse_lines(i.lines()))
+    return event_lines.rejected_lines(_parsed_lines(Inputs(spark, root)))
 
 
 def _both_feeds(i: Inputs) -> DataFrame:
-    parsed = event_lines.accepted_events(event_lines.parse_lines(i.lines()))
-    return i.events().unionByName(parsed)
+    return i.events().unionByName(event_lines.accepted_events(_parsed_lines(i)))
 
 
 def tagloads_fact_both_feeds(spark: SparkSession, root: str) -> DataFrame:
