@@ -82,13 +82,13 @@ def full_build(spark: SparkSession, events_folder: str, products: DataFrame,
         log.append(Step(name, "table", "built", stored[name].count()))
     tables = {**built, **stored}
 
+    # All checks run as one job of independent counting stages; only one
+    # status row per declared check comes back to the driver.
     failed: set[str] = set()
-    for check in quality.declared_checks(spark):
-        violations = check.run(tables).count()
-        status = "pass" if violations == 0 else check.severity
-        if status == "error":
-            failed.add(check.relation)
-        log.append(Step(check.name, "check", status, violations))
+    for row in quality.quality_report(spark, tables).collect():
+        if row["status"] == "error":
+            failed.add(row["relation"])
+        log.append(Step(row["check"], "check", row["status"], row["failures"]))
 
     event_failed = bool(failed & set(EVENT_RELATIONS))
     for name, build in _reports(tables).items():
