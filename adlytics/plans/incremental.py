@@ -1,10 +1,11 @@
 """Daily incremental maintenance of the stored facts.
 
 Events are taken in batches by the UTC day they were ingested; rows with no
-ingestion time form one last batch. Progress is a marker per batch in the
-table's folder, written only after the batch's output is committed, so a
-stopped run resumes at the first batch without a marker and a batch run
-twice changes nothing.
+ingestion time form one last batch. Progress is a marker per batch and row
+count in the table's folder, written only after the batch's output is
+committed, so a stopped run resumes at the first batch without a marker, a
+day that has gained rows since it was merged (the current day, or late
+files) is merged again, and a batch run twice changes nothing.
 
 * Page views are upserted: a batch's earliest event per pvid replaces the
   stored row only when it is earlier (a grouped minimum over the stored rows
@@ -34,32 +35,39 @@ def ingest_day(events: DataFrame):
     return F.to_date(F.col("event_context.ingested_at"))
 
 
-def ingest_batches(events: DataFrame) -> list[str]:
-    """Batch names in merge order: ISO days ascending, then `none` if any row
-    lacks an ingestion time. One small aggregate; a row per day reaches the
-    driver, never event rows."""
-    days = (events.select(ingest_day(events).alias("d")).distinct()
+def ingest_batches(events: DataFrame) -> list[tuple[str, int]]:
+    """(batch name, rows) in merge order: ISO days ascending, then `none` if
+    any row lacks an ingestion time. One small aggregate; a row per day
+    reaches the driver, never event rows."""
+    days = (events.groupBy(ingest_day(events).alias("d")).count()
             .orderBy(F.asc_nulls_last("d")).collect())
-    names = [r["d"].isoformat() for r in days if r["d"] is not None]
-    if any(r["d"] is None for r in days):
-        names.append(NO_INGEST_DAY)
-    return names
+    batches = [(r["d"].isoformat(), r["count"]) for r in days if r["d"] is not None]
+    batches += [(NO_INGEST_DAY, r["count"]) for r in days if r["d"] is None]
+    return batches
 
 
 def batch_rows(events: DataFrame, batch: str) -> DataFrame:
-    """The events of one batch; the day test is pushed to the scan."""
-    day = ingest_day(events)
+    """The events of one batch. The day is tested as a half-open range of
+    ingestion times (the session time zone is UTC), which the Parquet scan
+    can check against row-group statistics instead of reading every row."""
+    ingested = F.col("event_context.ingested_at")
     if batch == NO_INGEST_DAY:
-        return events.where(day.isNull())
-    return events.where(day == F.lit(dt.date.fromisoformat(batch)))
+        return events.where(ingested.isNull())
+    start = dt.datetime.combine(dt.date.fromisoformat(batch), dt.time())
+    end = start + dt.timedelta(days=1)
+    return events.where((ingested >= F.lit(start)) & (ingested < F.lit(end)))
 
 
-def _done(spark: SparkSession, table: str, batch: str) -> bool:
-    return store.path_exists(spark, f"{table}/_batches/{batch}")
+def _marker(table: str, batch: str, rows: int) -> str:
+    return f"{table}/_batches/{batch}/rows={rows}"
 
 
-def _mark_done(spark: SparkSession, table: str, batch: str) -> None:
-    store.write_marker(spark, f"{table}/_batches/{batch}")
+def _done(spark: SparkSession, table: str, batch: str, rows: int) -> bool:
+    return store.path_exists(spark, _marker(table, batch, rows))
+
+
+def _mark_done(spark: SparkSession, table: str, batch: str, rows: int) -> None:
+    store.write_marker(spark, _marker(table, batch, rows))
 
 
 # --- page views: upsert -----------------------------------------------------
@@ -80,12 +88,12 @@ def merge_tagloads(stored: DataFrame | None, events: DataFrame) -> DataFrame:
 def merge_tagloads_daily(spark: SparkSession, events: DataFrame, table: str) -> DataFrame:
     """Merge every day's events into the stored page-view fact in day order,
     resuming after the last merged batch; returns the stored fact."""
-    for batch in ingest_batches(events):
-        if _done(spark, table, batch):
+    for batch, rows in ingest_batches(events):
+        if _done(spark, table, batch, rows):
             continue
         stored = store.read_latest(spark, table)
         store.publish(merge_tagloads(stored, batch_rows(events, batch)), table)
-        _mark_done(spark, table, batch)
+        _mark_done(spark, table, batch, rows)
     current = store.read_latest(spark, table)
     if current is None:
         return merge_tagloads(None, events.limit(0))
@@ -105,12 +113,15 @@ def append_impression_batch(events: DataFrame, table: str, batch: str) -> str:
 def append_impression_batches(spark: SparkSession, events: DataFrame, table: str) -> DataFrame:
     """Append every day's impressions, resuming at the first unwritten batch;
     returns the stored fact (all committed slices)."""
-    for batch in ingest_batches(events):
-        if _done(spark, table, batch):
+    for batch, rows in ingest_batches(events):
+        if _done(spark, table, batch, rows):
             continue
         append_impression_batch(events, table, batch)
-        _mark_done(spark, table, batch)
-    slices = [f"{table}/batch={b}" for b in ingest_batches(events) if _done(spark, table, b)]
+        _mark_done(spark, table, batch, rows)
+    # A slice counts once its write committed; a redo stopped midway is
+    # finished by the next run, whose count has no marker yet.
+    slices = [f"{table}/batch={b}" for b, _ in ingest_batches(events)
+              if store.path_exists(spark, f"{table}/batch={b}/_SUCCESS")]
     if not slices:
         return staging.impressions(events.limit(0))
     return spark.read.parquet(*slices).select(*schemas.IMPRESSIONS_COLUMNS)

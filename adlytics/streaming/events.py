@@ -95,7 +95,7 @@ def _slices(spark: SparkSession, table: str, name: str) -> DataFrame | None:
 
 # Per-batch partial state: name -> builder from a batch of raw events.
 def _mount_counts(events: DataFrame) -> DataFrame:
-    return reports.domain_counts(staging.mounts(events), "mounts")
+    return reports.domain_mount_totals(staging.mount_sizes(events))
 
 
 def _daily_clicks(events: DataFrame) -> DataFrame:
@@ -103,7 +103,8 @@ def _daily_clicks(events: DataFrame) -> DataFrame:
 
 
 def _devices(events: DataFrame) -> DataFrame:
-    return staging.impressions(events).where(F.col("did").isNotNull()).select("did").distinct()
+    shown = staging.impression_keys(events, ("brand_id",), ("did",))
+    return shown.where(F.col("did").isNotNull()).select("did").distinct()
 
 
 def _click_id_counts(events: DataFrame) -> DataFrame:
