@@ -12,9 +12,10 @@ from adlytics.functions.events import safe_ratio
 from adlytics.operators.joins import broadcast_if_small
 from adlytics.operators.ranking import top_k_per_group
 
-# Relative standard deviation asked of the HyperLogLog++ sketch. Its error is
-# within 5% with high probability at 2%; small counts are exact in practice.
-REACH_RSD = 0.02
+# Relative standard deviation asked of the HyperLogLog++ sketch. At 1% a 5%
+# error is five standard errors away; the sketch is 2^14 registers (about
+# 13 KB) per group, whatever the number of devices.
+REACH_RSD = 0.01
 
 
 def article_tagload_counts(tagloads: DataFrame) -> DataFrame:
