@@ -9,7 +9,7 @@ pushes the event-name predicate and the column selection into the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlytics import schemas
@@ -80,9 +80,11 @@ def page_views_from_any_event(events: DataFrame) -> DataFrame:
         .groupBy("pvid", *ctx)
         .agg(F.min("_t").alias("_t"))
     )
-    # The window runs over distinct contexts, already reduced map-side.
-    first_seen = F.min("_t").over(Window.partitionBy("pvid"))
-    return per_context.select("pvid", *ctx, first_seen.alias("first_seen_at"))
+    # The first sighting per pvid is a grouped minimum joined back, not a
+    # window, so a pvid with very many contexts is split by AQE's skew-join
+    # handling instead of being sorted in one task.
+    first_seen = per_context.groupBy("pvid").agg(F.min("_t").alias("first_seen_at"))
+    return per_context.join(first_seen, "pvid").select("pvid", *ctx, "first_seen_at")
 
 
 def mounts(events: DataFrame, names: tuple[str, ...] = (MOUNTS,)) -> DataFrame:
