@@ -329,7 +329,10 @@ def _check_tables(i: Inputs) -> dict[str, DataFrame]:
     return {
         "event_base": staging.event_base(events),
         "tagloads": staging.tagloads(events),
-        "impressions": staging.impressions(events),
+        # The impression check reads these columns only; the narrow builder
+        # keeps product names and links out of the scan.
+        "impressions": staging.impression_keys(events, ("product_id",),
+                                               ("eid", "domain", "pvid"), ("image_id",)),
         "clicks": staging.clicks(events),
         "products": i.products(),
         "campaigns": i.campaigns(),

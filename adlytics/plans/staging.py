@@ -141,22 +141,26 @@ def impressions(events: DataFrame) -> DataFrame:
 
 
 def impression_keys(events: DataFrame, product_fields: tuple[str, ...],
-                    context_fields: tuple[str, ...] = ()) -> DataFrame:
+                    context_fields: tuple[str, ...] = (),
+                    payload_fields: tuple[str, ...] = ()) -> DataFrame:
     """The impression fact cut to a few columns: event time, the named
-    context fields and, per product shown, the named product fields.
+    context and event payload fields and, per product shown, the named
+    product fields.
 
     Same rows as `impressions` (an empty or NULL product list gives none, a
     NULL element one row of NULLs), but only the named fields are read from
     storage: the product list is narrowed before it is exploded, so long
     text such as names and links never leaves the scan.
     """
+    kept = (*context_fields, *payload_fields)
     narrow = events.where(name_is(PRODUCT_IMPRESSIONS)).select(
         event_time().alias("event_created_at"),
         *[context(c).alias(c) for c in context_fields],
+        *[payload(c).alias(c) for c in payload_fields],
         F.arrays_zip(*[payload("products")[f].alias(f) for f in product_fields]).alias("_ps"),
     )
-    exploded = narrow.select("event_created_at", *context_fields, F.explode("_ps").alias("_p"))
-    return exploded.select("event_created_at", *context_fields,
+    exploded = narrow.select("event_created_at", *kept, F.explode("_ps").alias("_p"))
+    return exploded.select("event_created_at", *kept,
                            *[F.col("_p")[f].alias(f) for f in product_fields])
 
 

@@ -43,8 +43,8 @@ def _sources(spark):
 def test_impression_keys_match_the_impression_fact(spark, source):
     events = list(_sources(spark))[source]
     fields, ctx = ("product_id", "brand_id"), ("eid", "did")
-    full = staging.impressions(events).select("event_created_at", *ctx, *fields)
-    narrow = staging.impression_keys(events, fields, ctx)
+    full = staging.impressions(events).select("event_created_at", *ctx, "image_id", *fields)
+    narrow = staging.impression_keys(events, fields, ctx, ("image_id",))
     assert narrow.columns == full.columns
     got, want = rows_of_spark(narrow), rows_of_spark(full)
     assert got == want, diff(got, want)
