@@ -328,7 +328,8 @@ def _check_tables(i: Inputs) -> dict[str, DataFrame]:
     events = i.events()
     return {
         "event_base": staging.event_base(events),
-        "tagloads": staging.tagloads(events),
+        # The page-view checks read pvid, time, domain and url only.
+        "tagloads": staging.tagloads(events, carry=2),
         # The impression check reads these columns only; the narrow builder
         # keeps product names and links out of the scan.
         "impressions": staging.impression_keys(events, ("product_id",),
