@@ -21,10 +21,12 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from adlytics import schemas
 from adlytics.functions.json import to_json_text
 from adlytics.sources import store
+from adlytics.sources.tables import conform_frame
 
 log = logging.getLogger(__name__)
 
@@ -50,11 +52,7 @@ def list_event_files(spark: SparkSession, folder: str) -> list[str]:
     return sorted(found)
 
 
-def read_event_files(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Rows of the given event files in the event schema, with the base name
-    of the file each row came from. Unreadable files yield no rows."""
-    if not paths:
-        return spark.createDataFrame([], schemas.EVENT).withColumn(_FILE, F.lit(None).cast("string"))
+def _read_as_events(spark: SparkSession, paths: list[str]) -> DataFrame:
     df = (spark.read.schema(schemas.EVENT)
           .option("ignoreCorruptFiles", "true")
           .parquet(*paths))
@@ -62,6 +60,74 @@ def read_event_files(spark: SparkSession, paths: list[str]) -> DataFrame:
                      F.col("_metadata.file_name").alias(_FILE))
 
 
+def _footer_schema(spark: SparkSession, path: str):
+    """The schema a file declares, or None when its footer cannot be read."""
+    try:
+        return spark.read.parquet(path).schema
+    except Exception as err:
+        log.warning("skipping unreadable event file %s: %s", path, err)
+        return None
+
+
+def _fits(source: DataType, target: DataType) -> bool:
+    """Whether data of type `source` reads correctly as `target`: struct
+    fields matched by name (missing or extra fields are fine), every shared
+    leaf of the same type."""
+    if isinstance(target, StructType):
+        if not isinstance(source, StructType):
+            return False
+        have = {f.name: f.dataType for f in source.fields}
+        return all(_fits(have[f.name], f.dataType) for f in target.fields if f.name in have)
+    if isinstance(target, ArrayType):
+        return isinstance(source, ArrayType) and _fits(source.elementType, target.elementType)
+    return source == target
+
+
+def _merged_footers(spark: SparkSession, paths: list[str]) -> StructType | None:
+    """The union of the files' footer schemas, read by Spark in parallel;
+    None when two files give one field different types."""
+    try:
+        return (spark.read.option("mergeSchema", "true").option("ignoreCorruptFiles", "true")
+                .parquet(*paths).schema)
+    except Exception:
+        return None
+
+
+def read_event_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Rows of the given event files in the event schema, with the base name
+    of the file each row came from. Unreadable files yield no rows.
+
+    Files are read together with the event schema when their footers agree
+    with it (fields matched by name, a field a file lacks is NULL). A file
+    whose field types differ (say a price written as a double) would be
+    given up by that read, so when the footers disagree each file's own
+    schema is read, files are grouped by schema, and every group that does
+    not fit is read with its own schema and converted field by field.
+    """
+    if not paths:
+        return spark.createDataFrame([], schemas.EVENT).withColumn(_FILE, F.lit(None).cast("string"))
+    merged = _merged_footers(spark, paths)
+    if merged is not None and _fits(merged, schemas.EVENT):
+        return _read_as_events(spark, paths)
+    fitting: list[str] = []
+    groups: dict[str, tuple[StructType, list[str]]] = {}
+    for path in paths:
+        schema = _footer_schema(spark, path)
+        if schema is None or _fits(schema, schemas.EVENT):
+            fitting.append(path)
+        else:
+            groups.setdefault(schema.json(), (schema, []))[1].append(path)
+    parts = [_read_as_events(spark, fitting)] if fitting else []
+    for schema, group in groups.values():
+        own = spark.read.schema(schema).parquet(*group)
+        parts.append(conform_frame(own, schemas.EVENT,
+                                   F.col("_metadata.file_name").alias(_FILE)))
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part)
+    return result
+
+
 def to_raw(events: DataFrame) -> DataFrame:
     """Raw-table form of events: payload and context as JSON object text."""
     return events.select(
@@ -72,16 +138,6 @@ def to_raw(events: DataFrame) -> DataFrame:
     )
 
 
-def _readable(spark: SparkSession, path: str) -> bool:
-    """Whether a file's Parquet footer can be read (one small read)."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception as err:
-        log.warning("skipping unreadable event file %s: %s", path, err)
-        return False
-
-
 def file_statuses(spark: SparkSession, paths: list[str], landed: DataFrame) -> DataFrame:
     """file_name, rows, status for each listed file, given the landed rows
     tagged with their file. Only files that contributed no row are probed
@@ -93,7 +149,7 @@ def file_statuses(spark: SparkSession, paths: list[str], landed: DataFrame) -> D
         name = path.rsplit("/", 1)[-1]
         if name in counts:
             rows.append((name, int(counts[name]), "loaded"))
-        elif _readable(spark, path):
+        elif _footer_schema(spark, path) is not None:
             rows.append((name, 0, "loaded"))
         else:
             rows.append((name, 0, "skipped"))

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from adlytics import schemas
 
@@ -25,6 +25,39 @@ def enforce_schema(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*cols)
 
 
+def conform(col: Column, source: DataType, target: DataType) -> Column:
+    """`col` of type `source` converted to `target`, struct fields matched by
+    name at every depth (Spark's own struct cast matches by position).
+
+    A field the source lacks becomes NULL, a NULL struct stays NULL, array
+    elements are converted one by one, and JSON text in place of a struct
+    or array is parsed. Leaf values are cast, so under ANSI mode a value
+    that does not fit its type fails the job.
+    """
+    if source == target:
+        return col
+    if isinstance(target, StructType) and isinstance(source, StructType):
+        have = {f.name: f.dataType for f in source.fields}
+        fields = [conform(col[f.name], have[f.name], f.dataType).alias(f.name) if f.name in have
+                  else F.lit(None).cast(f.dataType).alias(f.name) for f in target.fields]
+        return F.when(col.isNotNull(), F.struct(*fields))
+    if isinstance(target, ArrayType) and isinstance(source, ArrayType):
+        return F.transform(col, lambda e: conform(e, source.elementType, target.elementType))
+    if isinstance(target, (StructType, ArrayType)) and isinstance(source, StringType):
+        return F.from_json(col, target)
+    return col.cast(target)
+
+
+def conform_frame(df: DataFrame, schema: StructType, *extra: Column) -> DataFrame:
+    """The columns of `schema`, in its order, converted from df by name,
+    followed by any `extra` columns."""
+    have = {f.name: f.dataType for f in df.schema.fields}
+    return df.select(*[
+        conform(F.col(f.name), have[f.name], f.dataType).alias(f.name) if f.name in have
+        else F.lit(None).cast(f.dataType).alias(f.name)
+        for f in schema.fields], *extra)
+
+
 def read_parquet_typed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return enforce_schema(spark.read.parquet(path), schema)
 

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -91,3 +92,37 @@ def test_raw_documents_parse_back_to_their_rows(spark):
     sample = documents.first()["line"]
     for key in ("event_name", "event_created_at", "event_data", "event_context"):
         assert f'"{key}"' in sample
+
+
+def _widened(typ):
+    """The same type with decimals written as doubles and 32-bit integers
+    as 64-bit ones, at every depth."""
+    import pyarrow as pa
+
+    if pa.types.is_struct(typ):
+        return pa.struct([pa.field(f.name, _widened(f.type)) for f in typ])
+    if pa.types.is_list(typ):
+        return pa.list_(_widened(typ.value_type))
+    if pa.types.is_decimal(typ):
+        return pa.float64()
+    if typ == pa.int32():
+        return pa.int64()
+    return typ
+
+
+def test_files_with_other_field_types_are_converted_not_dropped(spark, scratch_dir):
+    events = _events_table().slice(0, 300)
+    widened = events.cast(pa.schema([pa.field(f.name, _widened(f.type)) for f in events.schema]))
+    for name, second in (("mixed", widened), ("same", events)):
+        folder = f"{scratch_dir}/{name}/ad_events.parquet"
+        os.makedirs(folder)
+        pq.write_table(events, f"{folder}/a.parquet")
+        pq.write_table(second, f"{folder}/b.parquet")
+    mixed = jobs.land_event_files(spark, f"{scratch_dir}/mixed")
+    same = jobs.land_event_files(spark, f"{scratch_dir}/same")
+    assert mixed.count() == 2 * events.num_rows
+    got, want = rows_of_spark(mixed), rows_of_spark(same)
+    assert got == want, diff(got, want)
+    report = {r["file_name"]: r["rows"] for r in
+              jobs.event_load_report(spark, f"{scratch_dir}/mixed").collect()}
+    assert report == {"a.parquet": events.num_rows, "b.parquet": events.num_rows}
