@@ -44,14 +44,20 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the checkpoint folder, creating a private one only when unset.
+    """Return the checkpoint folder, creating a private one only when unset
+    in a single-machine (`local`) session such as a test.
 
-    On a cluster the folder comes from `spark.checkpoint.dir`; the fallback is
-    meant for single-machine sessions such as tests.
+    On a cluster the folder must come from `spark.checkpoint.dir` (or the
+    tables folder from `spark.adlytics.tables.dir`): a folder on one
+    machine's disk is not shared with the executors and does not survive
+    their loss, so its absence is an error there.
     """
     current = checkpoint_dir(spark)
     if current:
         return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir (or spark.adlytics.tables.dir) to a shared "
+                         "folder: stored tables and streaming progress live there")
     path = tempfile.mkdtemp(prefix="adlytics-ckpt-")
     spark.sparkContext.setCheckpointDir(path)
     return spark.sparkContext.getCheckpointDir() or path
