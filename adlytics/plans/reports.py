@@ -40,13 +40,6 @@ def daily_product_clicks(clicks: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("clicks")))
 
 
-def final_week_bounds(daily: DataFrame, days: int = 7) -> DataFrame:
-    """One row: the latest day with clicks and the day `days - 1` before it.
-    The day of the latest time is the latest of the days."""
-    latest = daily.agg(F.max("day").alias("max_day"))
-    return latest.select(F.date_sub("max_day", days - 1).alias("min_day"), "max_day")
-
-
 def click_final_week_bounds(clicks: DataFrame, days: int = 7) -> DataFrame:
     """One row: the UTC day of the latest click and the day `days - 1` before."""
     latest = clicks.agg(F.max("event_created_at").alias("_latest"))
@@ -56,12 +49,13 @@ def click_final_week_bounds(clicks: DataFrame, days: int = 7) -> DataFrame:
 
 
 def final_week_from_daily(daily: DataFrame, days: int = 7) -> DataFrame:
-    """Clicks per (brand, product, product name) over the final window."""
-    bounds = final_week_bounds(daily, days)
-    # The bounds are one row computed from the data: broadcasting it is
-    # bounded by construction, and the range test then runs map-side.
-    in_window = daily.join(F.broadcast(bounds),
-                           daily["day"].between(bounds["min_day"], bounds["max_day"]))
+    """Clicks per (brand, product, product name) over the final window.
+
+    The latest day is a scalar subquery, computed once, so the window test
+    is a plain filter on each row rather than a join to a bounds table.
+    """
+    max_day = daily.agg(F.max("day")).scalar()
+    in_window = daily.where(F.col("day").between(F.date_sub(max_day, days - 1), max_day))
     return (in_window.groupBy("brand_id", "product_id", "product_name")
             .agg(F.sum("clicks").cast("long").alias("clicks")))
 
