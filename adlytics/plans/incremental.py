@@ -9,7 +9,8 @@ files) is merged again, and a batch run twice changes nothing.
 
 * Page views are upserted: a batch's earliest event per pvid replaces the
   stored row only when it is earlier (a grouped minimum over the stored rows
-  and the batch, which is idempotent).
+  and the batch, which is idempotent). The fact is stored by load day and a
+  batch rewrites only the days it touches.
 * Impressions are appended as one replaceable slice per batch: rerunning a
   batch overwrites exactly its own slice.
 """
@@ -18,17 +19,23 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from adlytics import schemas
-from adlytics.functions.events import event_time
+from adlytics.functions.events import event_day, event_time
 from adlytics.operators.ranking import first_row_per_key
 from adlytics.plans import staging
 from adlytics.sources import store
 
 NO_INGEST_DAY = "none"
 _CARRY = ["domain", "url", "publisher_id", "did", "ua"]
+_TAGLOADS_SCHEMA = StructType([
+    StructField(c, TimestampType() if c == "tagload_at" else StringType())
+    for c in schemas.TAGLOADS_COLUMNS
+])
 
 
 def ingest_day(events: DataFrame):
@@ -72,17 +79,68 @@ def _mark_done(spark: SparkSession, table: str, batch: str, rows: int) -> None:
 
 # --- page views: upsert -----------------------------------------------------
 
-def merge_tagloads(stored: DataFrame | None, events: DataFrame) -> DataFrame:
-    """The page-view fact after merging `events` into `stored`."""
-    new = staging.tagload_events(events).select(
+LOAD_DAY = "load_day"
+NO_LOAD_TIME = "none"
+
+
+def load_day(ts: Column) -> Column:
+    """Partition value of a page view: its UTC load day as ISO text, or
+    `none` when it has no load time."""
+    return F.coalesce(event_day(ts).cast("string"), F.lit(NO_LOAD_TIME))
+
+
+def first_tagloads(events: DataFrame) -> DataFrame:
+    """Each pvid's earliest page-view row among `events`."""
+    rows = staging.tagload_events(events).select(
         F.col("event_context.pvid").alias("pvid"),
         event_time().alias("_t"),
         *[F.col(f"event_context.{c}").alias(c) for c in _CARRY],
     )
-    if stored is not None:
-        new = stored.select("pvid", F.col("tagload_at").alias("_t"), *_CARRY).unionByName(new)
-    merged = first_row_per_key(new, ["pvid"], F.col("_t"), _CARRY, "tagload_at")
-    return merged.select(*schemas.TAGLOADS_COLUMNS)
+    picked = first_row_per_key(rows, ["pvid"], F.col("_t"), _CARRY, "tagload_at")
+    return picked.select(*schemas.TAGLOADS_COLUMNS)
+
+
+def upsert_tagloads(spark: SparkSession, events: DataFrame, table: str) -> None:
+    """Merge `events` into the stored page-view fact.
+
+    The fact is stored by load day, and a merge rewrites only the days that
+    hold a pvid of the batch or receive one of its rows: the batch's pvids are
+    looked up against the pvid column of the stored fact (a semi join that
+    reads one column), then the touched days and the batch are reduced to one
+    earliest row per pvid and written as a new version of just those days.
+    Rerunning a batch yields the same rows. A pvid moved to an earlier day
+    leaves its old day, which is rewritten without it.
+    """
+    new = first_tagloads(events).withColumn(LOAD_DAY, load_day(F.col("tagload_at")))
+    new = new.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        stored = store.partition_folders(spark, table, LOAD_DAY)
+        touched = {r[LOAD_DAY] for r in new.select(LOAD_DAY).distinct().collect()}
+        if stored:
+            held = store.read_partitions(spark, list(stored.values()), _TAGLOADS_SCHEMA)
+            hit = (held.select("pvid", "tagload_at")
+                   .join(new.select("pvid"), "pvid", "left_semi")
+                   .select(load_day(F.col("tagload_at")).alias(LOAD_DAY)).distinct())
+            touched |= {r[LOAD_DAY] for r in hit.collect()}
+        if not touched:
+            return
+        old = store.read_partitions(
+            spark, [stored[d] for d in sorted(touched) if d in stored], _TAGLOADS_SCHEMA)
+        rows = old.select("pvid", F.col("tagload_at").alias("_t"), *_CARRY).unionByName(
+            new.select("pvid", F.col("tagload_at").alias("_t"), *_CARRY))
+        merged = first_row_per_key(rows, ["pvid"], F.col("_t"), _CARRY, "tagload_at")
+        merged = merged.select(*schemas.TAGLOADS_COLUMNS,
+                               load_day(F.col("tagload_at")).alias(LOAD_DAY))
+        store.publish_partitions(merged, table, LOAD_DAY, sorted(touched))
+    finally:
+        new.unpersist()
+
+
+def stored_tagloads(spark: SparkSession, table: str) -> DataFrame:
+    """The page-view fact as stored by `upsert_tagloads` (empty if none)."""
+    folders = store.partition_folders(spark, table, LOAD_DAY)
+    return store.read_partitions(spark, list(folders.values()), _TAGLOADS_SCHEMA).select(
+        *schemas.TAGLOADS_COLUMNS)
 
 
 def merge_tagloads_daily(spark: SparkSession, events: DataFrame, table: str) -> DataFrame:
@@ -91,13 +149,9 @@ def merge_tagloads_daily(spark: SparkSession, events: DataFrame, table: str) ->
     for batch, rows in ingest_batches(events):
         if _done(spark, table, batch, rows):
             continue
-        stored = store.read_latest(spark, table)
-        store.publish(merge_tagloads(stored, batch_rows(events, batch)), table)
+        upsert_tagloads(spark, batch_rows(events, batch), table)
         _mark_done(spark, table, batch, rows)
-    current = store.read_latest(spark, table)
-    if current is None:
-        return merge_tagloads(None, events.limit(0))
-    return current.select(*schemas.TAGLOADS_COLUMNS)
+    return stored_tagloads(spark, table)
 
 
 # --- impressions: replaceable daily slices ------------------------------------

@@ -96,3 +96,60 @@ def publish_and_read(df: DataFrame, table: str,
     folder = publish(df, table, partition_by)
     out = df.sparkSession.read.parquet(folder)
     return out.select(*df.columns)
+
+
+# --- tables whose versions replace single partitions ---------------------------
+#
+# A partition-versioned table `<table>/v=<n>` holds, under `data/`, new
+# contents for some partitions `<key>=<value>` only, and under `replaced/` one
+# empty file per partition value it supersedes (a value replaced but absent
+# from `data/` was emptied). `_COMMITTED` is written last. Readers resolve each
+# value to the newest committed version that replaced it, so an upsert
+# rewrites only the partitions it touches.
+
+_COMMITTED = "_COMMITTED"
+
+
+def committed_versions(spark: SparkSession, table: str) -> list[int]:
+    found = []
+    for name in list_names(spark, table):
+        if name.startswith(_VERSION_PREFIX) and name[len(_VERSION_PREFIX):].isdigit():
+            if path_exists(spark, f"{table}/{name}/{_COMMITTED}"):
+                found.append(int(name[len(_VERSION_PREFIX):]))
+    return sorted(found)
+
+
+def partition_folders(spark: SparkSession, table: str, key: str) -> dict[str, str]:
+    """Partition value -> folder of its current rows, for a partition-versioned
+    table (values emptied by a later version are left out). Lists folders on
+    the driver; reads no rows."""
+    current: dict[str, str | None] = {}
+    for number in committed_versions(spark, table):
+        folder = f"{table}/{_VERSION_PREFIX}{number}"
+        written = set(list_names(spark, f"{folder}/data"))
+        for value in list_names(spark, f"{folder}/replaced"):
+            part = f"{key}={value}"
+            current[value] = f"{folder}/data/{part}" if part in written else None
+    return {value: path for value, path in current.items() if path is not None}
+
+
+def read_partitions(spark: SparkSession, folders: list[str], schema) -> DataFrame:
+    """Rows of the given partition folders (the key column is not returned)."""
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*folders)
+
+
+def publish_partitions(df: DataFrame, table: str, key: str, replaced: list[str]) -> str:
+    """Write df, partitioned by `key`, as the next version of a
+    partition-versioned table that supersedes the partitions `replaced`
+    (every value of `key` in df must be among them)."""
+    spark = df.sparkSession
+    numbers = [n for n, _ in _versions(spark, table)]
+    number = (numbers[-1] + 1) if numbers else 1
+    folder = f"{table}/{_VERSION_PREFIX}{number}"
+    df.write.mode("overwrite").partitionBy(key).parquet(f"{folder}/data")
+    for value in replaced:
+        write_marker(spark, f"{folder}/replaced/{value}")
+    write_marker(spark, f"{folder}/{_COMMITTED}")
+    return folder

@@ -131,10 +131,8 @@ def maintain_state(spark: SparkSession, folder: str, table: str,
             PARTIALS[name](batch).write.mode("overwrite").parquet(
                 _slice_path(table, name, batch_id))
         if tagloads:
-            fact = f"{table}/tagloads"
             # Merging is idempotent, so a replayed batch may merge again.
-            merged = incremental.merge_tagloads(store.read_latest(spark, fact), batch)
-            store.publish(merged, fact)
+            incremental.upsert_tagloads(spark, batch, f"{table}/tagloads")
         batch.unpersist()
 
     writer = (event_stream(spark, folder).writeStream
@@ -144,11 +142,7 @@ def maintain_state(spark: SparkSession, folder: str, table: str,
 
 
 def stored_tagloads(spark: SparkSession, table: str) -> DataFrame:
-    current = store.read_latest(spark, f"{table}/tagloads")
-    if current is None:
-        return spark.createDataFrame([], staging.tagloads(
-            spark.createDataFrame([], schemas.EVENT)).schema)
-    return current.select(*schemas.TAGLOADS_COLUMNS)
+    return incremental.stored_tagloads(spark, f"{table}/tagloads")
 
 
 def partial_state(spark: SparkSession, table: str, name: str,
