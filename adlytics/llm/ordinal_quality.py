@@ -17,13 +17,14 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import StructType
 
 from adlytics.llm.rule_cascade import Measures
+from adlytics.llm.shared import stored
 from adlytics.llm.words import Words, mix, words_of
 
 #: Rated texts the model is fitted on, at most; those with the smallest hashes of their ids.
 FIT_ROWS = 20_000
 MIN_TEXTS = 5
 STEPS = 250
-PENALTY = 2e-5
+PENALTY = 1e-4
 
 
 def _shares(words: Words) -> np.ndarray:
@@ -56,6 +57,9 @@ class OrdinalModel:
         """For each text, the probability of a grade above each threshold."""
         totals = []
         for keys in features_of(texts):
+            if not len(self.features):
+                totals.append(0.0)
+                continue
             places = np.minimum(np.searchsorted(self.features, keys), len(self.features) - 1)
             totals.append(self.weights[places[self.features[places] == keys]].sum())
         return _logistic(np.array(totals, float)[:, None] - self.thresholds)
@@ -65,39 +69,33 @@ def _logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
-def fit_ordinal(features: list[np.ndarray], grades: np.ndarray, n_grades: int) -> OrdinalModel:
+def fit_ordinal(row: np.ndarray, column: np.ndarray, n_columns: int, grades: np.ndarray,
+                n_grades: int) -> tuple[np.ndarray, np.ndarray]:
     """Fit shared weights and ordered thresholds by penalised likelihood.
 
-    Features of fewer than MIN_TEXTS texts are left out. Grades are 0 to
-    n_grades - 1. Without texts, every grade is equally likely.
+    Text row[i] has feature column[i]. Grades are 0 to n_grades - 1. Without
+    texts, every grade is equally likely.
     """
-    known, column, counts = np.unique(np.concatenate([*features, np.zeros(0, np.uint64)]),
-                                      return_inverse=True, return_counts=True)
-    row = np.repeat(np.arange(len(features)), [len(keys) for keys in features])
-    frequent = counts >= MIN_TEXTS
-    used = frequent[column]
-    column, row, known = (np.cumsum(frequent) - 1)[column[used]], row[used], known[frequent]
-    known = known if len(known) else np.zeros(1, np.uint64)
     even = np.arange(1, n_grades) / n_grades
     share = np.array([np.mean(grades < k) for k in range(1, n_grades)]).clip(0.01, 0.99) if len(grades) else even
     start = np.log(share / (1 - share))
     # The first threshold and the logarithms of the steps to the next ones keep them in order.
-    values = np.r_[np.zeros(len(known)), start[0], np.log(np.maximum(np.diff(start), 0.1))]
+    values = np.r_[np.zeros(n_columns), start[0], np.log(np.maximum(np.diff(start), 0.1))]
     slow, fast = np.zeros_like(values), np.zeros_like(values)
-    cut = lambda: np.cumsum(np.r_[values[len(known)], np.exp(values[len(known) + 1:])])
+    cut = lambda: np.cumsum(np.r_[values[n_columns], np.exp(values[n_columns + 1:])])
     for step in range(1, STEPS + 1 if len(grades) else 1):
         total = np.bincount(row, values[column], len(grades))
         edges = np.r_[-np.inf, cut(), np.inf]
         above, below = _logistic(edges[grades + 1] - total), _logistic(edges[grades] - total)
         chance = np.maximum(above - below, 1e-9)
-        slope = np.bincount(column, (1 - above - below)[row], len(known)) / len(grades)
+        slope = np.bincount(column, (1 - above - below)[row], n_columns) / len(grades)
         up, down = above * (1 - above) / chance, below * (1 - below) / chance
         moved = np.array([down[grades == k + 1].sum() - up[grades == k].sum() for k in range(n_grades - 1)]) / len(grades)
         later = np.cumsum(moved[::-1])[::-1]
-        gradient = np.r_[slope + PENALTY * values[:len(known)], later[0], later[1:] * np.exp(values[len(known) + 1:])]
+        gradient = np.r_[slope + PENALTY * values[:n_columns], later[0], later[1:] * np.exp(values[n_columns + 1:])]
         slow, fast = 0.9 * slow + 0.1 * gradient, 0.99 * fast + 0.01 * gradient ** 2
         values -= 0.05 * (slow / (1 - 0.9 ** step)) / (np.sqrt(fast / (1 - 0.99 ** step)) + 1e-8)
-    return OrdinalModel(known, values[:len(known)], cut())
+    return values[:n_columns], cut()
 
 
 def train_quality_model(docs: DataFrame, ratings: DataFrame, n_grades: int, text: str = "text",
@@ -116,9 +114,29 @@ def train_quality_model(docs: DataFrame, ratings: DataFrame, n_grades: int, text
             keys = [own.view(np.int64) for own in features_of(batch.column(0))]
             yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(keys, pa.list_(pa.int64()))], ["grade", "features"])
 
-    found = rated.mapInArrow(run, "grade int, features array<long>").toArrow()
-    features = [np.asarray(keys.values).view(np.uint64) for keys in found["features"]]
-    return fit_ordinal(features, found["grade"].to_numpy().astype(np.int64), n_grades)
+    rated = stored(rated.mapInArrow(run, "grade int, features array<long>"), "rated-features")
+    counts = rated.select(F.explode("features").alias("feature")).groupBy("feature").agg(F.count("*").alias("n"))
+    known = np.sort(counts.where(F.col("n") >= MIN_TEXTS).select("feature").toArrow()["feature"].to_numpy().view(np.uint64))
+    shared = docs.sparkSession.sparkContext.broadcast(known)
+
+    def columns_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = []
+            for keys in batch.column(1):
+                keys = keys.values.to_numpy().view(np.uint64)
+                places = np.searchsorted(shared.value, keys)
+                found = places < len(shared.value)
+                found[found] = shared.value[places[found]] == keys[found]
+                columns.append(places[found])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([own.astype(np.int32) for own in columns], pa.list_(pa.int32()))], ["grade", "columns"])
+
+    found = rated.mapInArrow(columns_of, "grade int, columns array<int>").toArrow().combine_chunks()
+    sizes = found["columns"].combine_chunks().value_lengths().to_numpy()
+    weights, thresholds = fit_ordinal(
+        np.repeat(np.arange(len(sizes), dtype=np.int32), sizes), found["columns"].combine_chunks().flatten().to_numpy(),
+        len(known), found["grade"].to_numpy().astype(np.int64), n_grades)
+    return OrdinalModel(known, weights, thresholds)
 
 
 def grade_texts(docs: DataFrame, model: OrdinalModel, text: str = "text") -> DataFrame:
