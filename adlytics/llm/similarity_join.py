@@ -12,9 +12,9 @@ The size that separates the two is the one with the least expected work, given
 the sizes of the sets and the lengths of the lists.
 
 Identical sets are one node throughout. Within a list, each set is first
-compared with one hub, the set with the fewest shingles of its own; only sets
-that end in another component than the hub are compared with the rest. So a
-group of near copies of any size costs about one comparison for each member.
+compared with a few hubs; only sets that then are in another component than most
+hubs are compared with the rest. So a group of near copies of any size costs a
+few comparisons for each member.
 """
 
 from __future__ import annotations
@@ -35,6 +35,12 @@ SIMILAR_PERCENT = 75
 FILTER_BITS = 1 << 28
 #: Shingles known to be common, kept in the order of sets. A bound on memory: it affects speed, not results.
 COMMON_KEPT = 100_000
+#: Sets of a list that all others in it are compared with first.
+HUBS = 8
+#: Pairs of shingles are tried out on one in so many (a power of two) to estimate their cost.
+TRIED = 64
+#: Sets with more rare shingles than this never enumerate pairs: the pairs alone would outweigh any list.
+MOST_PAIRED = 48
 
 
 def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
@@ -99,13 +105,14 @@ def _common_shingles(sets: DataFrame) -> np.ndarray:
     return top["key"].to_numpy(np.int64)[::-1]
 
 
-def _rarest(sets: DataFrame, twice, common, percent: int, boundary: int) -> DataFrame:
+def _rarest(sets: DataFrame, twice, common, percent: int, boundary: int, one_in: int = 1) -> DataFrame:
     """Keys under which similar sets meet: (key, node, size, alone, rest).
 
     `rest` is how many shingles of the set follow the key in the common order,
     rarest first; it bounds what two sets can share from there on. Sets up to
     `boundary` have keys for pairs of shingles, larger ones (and those just
-    below, which larger ones may resemble) for single shingles.
+    below, which larger ones may resemble) for single shingles. Of the keys of
+    pairs, `one_in` keeps only a share, for estimates.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,9 +140,11 @@ def _rarest(sets: DataFrame, twice, common, percent: int, boundary: int) -> Data
                     left, right = np.triu_indices(max(0, min(spare + 2, size) - shared), 1)
                     left, right = left + shared, right + shared
                     both = np.stack([keys[left], keys[right]], 1).view(np.uint64).ravel()
-                    row.append(np.full(len(left), i))
-                    key.append(runs_of_words(both, 2)[0::2].view(np.int64) if len(left) else keys[:0])
-                    rest.append(size - right + 1)
+                    paired = runs_of_words(both, 2)[0::2].view(np.int64) if len(left) else keys[:0]
+                    tried = paired & (one_in - 1) == 0
+                    row.append(np.full(tried.sum(), i))
+                    key.append(paired[tried])
+                    rest.append((size - right + 1)[tried])
             if row:
                 rows = pa.array(np.concatenate(row))
                 pairs = pa.array(np.concatenate(key))
@@ -147,23 +156,26 @@ def _rarest(sets: DataFrame, twice, common, percent: int, boundary: int) -> Data
         run, "key long, node binary, size long, alone long, rest long")
 
 
-def _cheapest_boundary(lists: DataFrame, percent: int) -> int:
-    """The size up to which pairs cost less than the comparisons lists lead to.
-
-    Sizes are taken in steps of a quarter, so few numbers reach this place.
-    """
+def _work(keys: DataFrame) -> dict[int, int]:
+    """Rows and comparisons that keys lead to, by size in steps of a quarter."""
     step = F.floor(F.log(1.25, F.col("size"))).cast("int")
-    pairs = (lists.groupBy("node", step.alias("step")).agg(F.count("*").alias("n"))
-             .groupBy("step").agg(F.sum(F.expr("(n + 1) * n / 2")).alias("pairs")))
-    scans = (lists.groupBy("key", step.alias("step")).agg(F.count("*").alias("n"))
-             .groupBy("step").agg(F.sum(F.expr("n * (n + 1) / 2")).alias("scans")))
-    costs = pairs.join(scans, "step").orderBy("step").collect()
-    best, boundary = sum(row["scans"] for row in costs), 0
-    for row in costs:
-        top = int(1.25 ** (row["step"] + 1))
-        cost = (sum(x["pairs"] for x in costs if x["step"] <= row["step"])
-                + sum(x["scans"] for x in costs if 1.25 ** (x["step"] + 1) * 100 > percent * top))
-        if cost < best:
+    lists = keys.groupBy("key", step.alias("step")).agg(F.count("*").alias("n"))
+    return {row["step"]: row["work"] for row in
+            lists.groupBy("step").agg(F.sum(F.expr("n * (n + 1) div 2")).alias("work")).collect()}
+
+
+def _cheapest_boundary(sets: DataFrame, twice, common, percent: int) -> int:
+    """The size up to which pairs of shingles make less work than single ones."""
+    singles = _work(_rarest(sets, twice, common, percent, 0))
+    most = MOST_PAIRED * 100 // (100 - percent)
+    pairs = _work(_rarest(sets.where(F.col("size") <= most), twice, common, percent, most, TRIED).where(
+        F.col("key").bitwiseAND(TRIED - 1) == 0))
+    best, boundary = sum(singles.values()), 0
+    for step in sorted(singles):
+        top = int(1.25 ** (step + 1))
+        cost = (sum(TRIED * pairs.get(x, 0) for x in singles if x <= step)
+                + sum(work for x, work in singles.items() if 1.25 ** (x + 1) * 100 > percent * top))
+        if top <= most and cost < best:
             best, boundary = cost, top
     return boundary
 
@@ -191,18 +203,22 @@ def similar_links(sets: DataFrame, twice: SeenTwice, percent: int) -> DataFrame:
     """
     context = sets.sparkSession.sparkContext
     shared_twice, common = context.broadcast(twice), context.broadcast(_common_shingles(sets))
-    boundary = _cheapest_boundary(_rarest(sets, shared_twice, common, percent, 0), percent)
+    boundary = _cheapest_boundary(sets, shared_twice, common, percent)
     keys = stored(_rarest(sets, shared_twice, common, percent, boundary), "similarity-keys")
-    hubs = (keys.groupBy("key").agg(F.min(F.struct("alone", "node", "size", "rest")).alias("hub"), F.count("*").alias("n"))
-            .where("n > 1").select("key", "hub.*"))
+    # The same few sets come first in all lists of a group, so its members meet the same hubs again and again.
+    first = [F.min(F.struct(order, "node", "size", "rest").alias("hub")) for order in
+             [F.col("alone").alias("order"), *(F.xxhash64("node", F.lit(turn)).alias("order") for turn in range(1, HUBS))]]
+    hubs = (keys.groupBy("key").agg(F.count("*").alias("n"), F.array(*first).alias("hubs")).where("n > 1")
+            .select("key", F.explode(F.array_distinct(F.transform("hubs", lambda hub: hub.dropFields("order")))).alias("hub"))
+            .select("key", "hub.*"))
     with_hub = keys.alias("a").join(hubs.alias("b"), "key").where(F.col("a.node") != F.col("b.node"))
-    to_hub = with_hub.where(_may_match("a", "b", percent))
-    links = stored(_similar(to_hub.select(F.col("a.node").alias("left"), F.col("b.node").alias("right")).distinct(),
-                            sets, percent), "similarity-links")
+    to_hub = with_hub.where(_may_match("a", "b", percent)).select(
+        F.least("a.node", "b.node").alias("left"), F.greatest("a.node", "b.node").alias("right")).distinct()
+    links = stored(_similar(to_hub, sets, percent), "similarity-links")
     found = connected_components(links)
     placed = keys.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    hub_of = hubs.select("key", F.col("node").alias("hub")).join(
-        found.withColumnRenamed("node", "hub"), "hub", "left").select("key", F.coalesce("component", "hub").alias("hub"))
+    hub_of = hubs.select("key", "node").join(found, "node", "left").groupBy("key").agg(
+        F.mode(F.coalesce("component", "node"), deterministic=True).alias("hub"))
     placed = stored(placed.join(hub_of, "key"), "similarity-rest")
     apart = placed.where("component != hub").alias("a").join(placed.alias("b"), "key")
     apart = apart.where((F.col("a.component") != F.col("b.component")) & _may_match("a", "b", percent)
