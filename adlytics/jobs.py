@@ -30,7 +30,7 @@ class Inputs:
         return f"{self.root}/{name}.parquet"
 
     def events(self) -> DataFrame:
-        return tables.read_events(self.spark, self.path("ad_events"))
+        return landing.read_events(self.spark, self.path("ad_events"))
 
     def lines(self) -> DataFrame:
         return self.spark.read.parquet(self.path("event_lines")).select("source_file", "line")
@@ -201,6 +201,34 @@ def fill_rate_by_domain(spark: SparkSession, root: str) -> DataFrame:
     return _stored(report, i, "fill_rate_by_domain", "ad_events")
 
 
+def fill_rate_by_publisher(spark: SparkSession, root: str) -> DataFrame:
+    """Ad units mounted per page view for each publisher."""
+    i = Inputs(spark, root)
+    events = i.events()
+    report = reports.fill_rate_by_publisher(staging.mounts(events), staging.tagloads(events))
+    return _stored(report, i, "fill_rate_by_publisher", "ad_events")
+
+
+def click_through_rate_by_product(spark: SparkSession, root: str) -> DataFrame:
+    """Clicks per distinct event that showed each product."""
+    i = Inputs(spark, root)
+    report = reports.click_through_rate_by_product(staging.clicks(i.events()), _shown_products(i))
+    return _stored(report, i, "click_through_rate_by_product", "ad_events")
+
+
+def daily_reach_by_brand(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct devices shown each brand per UTC day."""
+    i = Inputs(spark, root)
+    shown = staging.impression_keys(i.events(), ("brand_id",), ("did",))
+    return _stored(reports.daily_reach_by_brand(shown), i, "daily_reach_by_brand", "ad_events")
+
+
+def deduplicate_events(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct events and how often the collector received each."""
+    i = Inputs(spark, root)
+    return _stored(staging.distinct_events(i.events()), i, "distinct_events", "ad_events")
+
+
 def _devices(i: Inputs) -> DataFrame:
     """Device and brand of each impression row, read without product text."""
     return staging.impression_keys(i.events(), ("brand_id",), ("did",))

@@ -1,2 +1,2 @@
 """Relational building blocks: first row per key, top-k per group, size-checked
-broadcast joins, interval joins and the generic data-check operators."""
+interval joins and the generic data-check operators."""

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlytics.functions.events import is_blank
-from adlytics.operators.joins import broadcast_if_small
 
 
 def column_violations(df: DataFrame, ids: Sequence[str],
@@ -61,7 +60,7 @@ def repeated_values(df: DataFrame, keys: Sequence[str], count_name: str = "n",
 def orphans(child: DataFrame, key: str, parent: DataFrame, parent_key: str,
             columns: Sequence[str]) -> DataFrame:
     """Rows whose non-NULL key has no match in the parent."""
-    keys = broadcast_if_small(parent.select(F.col(parent_key).alias("_parent_key")).distinct())
+    keys = parent.select(F.col(parent_key).alias("_parent_key")).distinct()
     found = child.where(F.col(key).isNotNull())
     return (found.join(keys, found[key] == keys["_parent_key"], "left_anti")
             .select(*columns))

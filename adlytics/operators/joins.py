@@ -1,34 +1,16 @@
-"""Joins against dimensions: size-checked broadcast and date-interval joins."""
+"""Joins against versioned dimensions."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-# Largest dimension, in rows, that is shipped whole to every task. Above it the
-# join is left to the planner (shuffle join, AQE may still broadcast at run time).
-MAX_BROADCAST_ROWS = 2_000_000
-
-
-def broadcast_if_small(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark `dim` for broadcast only after counting that it is small enough.
-
-    The count is one cheap job over a dimension table, not over the facts.
-    """
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
-
 
 def interval_join(facts: DataFrame, versions: DataFrame, fact_key: str,
-                  version_key: str, day: Column, start: str, end: str,
-                  max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                  version_key: str, day: Column, start: str, end: str) -> DataFrame:
     """Inner join on an equal key and `start <= day <= end` (closed range).
 
     Every matching version gets the fact row; NULL keys and NULL days match
-    nothing. The version table is broadcast when its row count allows; else
-    the join shuffles on the key and AQE splits skewed keys.
+    nothing. Spark broadcasts the version table if its bytes allow; else the
+    join shuffles on the key and skewed keys are split.
     """
-    dim = broadcast_if_small(versions, max_broadcast_rows)
-    cond = (facts[fact_key] == dim[version_key]) & day.between(dim[start], dim[end])
-    return facts.join(dim, cond, "inner")
+    cond = (facts[fact_key] == versions[version_key]) & day.between(versions[start], versions[end])
+    return facts.join(versions, cond, "inner")

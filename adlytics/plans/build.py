@@ -1,10 +1,10 @@
 """The full build: land the event files, rebuild every fact, dimension and
-report table, and run the declared checks after the tables they guard.
+report table, and run the declared checks before the tables they guard are published.
 
-Order follows dependencies: raw events, then facts and dimensions, each
-followed by its checks, then reports. When an error-level check fails, the
-build stops: the tables that depend on the failing relation are not rebuilt
-and keep their previous version. Warn-level checks only report.
+Order follows dependencies: raw events, then the checks on what is to be
+published, then facts and dimensions, then reports. When an error-level check
+fails, the build stops there: the failing relation and the tables that depend on
+it are not published and keep their previous version. Warn-level checks only report.
 
 Every stored table is published as a new version, so readers never see a
 half-written table, and the build returns its log as a DataFrame.
@@ -65,7 +65,8 @@ def full_build(spark: SparkSession, events_folder: str, products: DataFrame,
     raw, _ = landing.land_all(spark, events_folder, f"{root}/raw_events")
     log.append(Step("raw_events", "table", "built", raw.count()))
 
-    events = landing.read_event_files(spark, landing.list_event_files(spark, events_folder))
+    events = landing.read_event_files(
+        spark, landing.whole_files(spark, landing.list_event_files(spark, events_folder)))
     built = {
         "event_base": staging.event_base(events),
         "tagloads": staging.tagloads(events),
@@ -76,21 +77,25 @@ def full_build(spark: SparkSession, events_folder: str, products: DataFrame,
         "campaigns": campaigns,
         "brands": brands,
     }
-    stored: dict[str, DataFrame] = {}
-    for name in ("tagloads", "mounts", "impressions", "clicks", "products", "campaigns"):
-        stored[name] = store.publish_and_read(built[name], f"{root}/{name}")
-        log.append(Step(name, "table", "built", stored[name].count()))
-    tables = {**built, **stored}
-
     # All checks run as one job of independent counting stages; only one
     # status row per declared check comes back to the driver.
     failed: set[str] = set()
-    for row in quality.quality_report(spark, tables).collect():
+    for row in quality.quality_report(spark, built).collect():
         if row["status"] == "error":
             failed.add(row["relation"])
         log.append(Step(row["check"], "check", row["status"], row["failures"]))
 
+    if "seeds" in failed:
+        failed |= {"products", "campaigns"}
     event_failed = bool(failed & set(EVENT_RELATIONS))
+    tables = dict(built)
+    for name in ("tagloads", "mounts", "impressions", "clicks", "products", "campaigns"):
+        if name in failed or event_failed and name not in ("products", "campaigns"):
+            log.append(Step(name, "table", "skipped", 0))
+            continue
+        tables[name] = store.publish_and_read(built[name], f"{root}/{name}")
+        log.append(Step(name, "table", "built", tables[name].count()))
+
     for name, build in _reports(tables).items():
         blocked = event_failed or bool(failed & set(REPORT_INPUTS[name]))
         if blocked:

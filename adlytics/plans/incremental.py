@@ -60,9 +60,10 @@ def batch_rows(events: DataFrame, batch: str) -> DataFrame:
     ingested = F.col("event_context.ingested_at")
     if batch == NO_INGEST_DAY:
         return events.where(ingested.isNull())
-    start = dt.datetime.combine(dt.date.fromisoformat(batch), dt.time())
-    end = start + dt.timedelta(days=1)
-    return events.where((ingested >= F.lit(start)) & (ingested < F.lit(end)))
+    # Text, not a Python time: that would be taken in the time zone of this machine.
+    next_day = dt.date.fromisoformat(batch) + dt.timedelta(days=1)
+    start, end = (F.lit(day).cast("timestamp") for day in (batch, next_day.isoformat()))
+    return events.where((ingested >= start) & (ingested < end))
 
 
 def _marker(table: str, batch: str, rows: int) -> str:

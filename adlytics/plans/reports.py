@@ -8,8 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adlytics.functions.events import safe_ratio
-from adlytics.operators.joins import broadcast_if_small
+from adlytics.functions.events import event_day, safe_ratio
 from adlytics.operators.ranking import top_k_per_group
 
 # Relative standard deviation asked of the HyperLogLog++ sketch. At 1% a 5%
@@ -76,7 +75,7 @@ def top_clicked_from_daily(daily: DataFrame, products: DataFrame | None = None,
     top = top_k_per_group(counts, ["brand_id"],
                           [F.desc("clicks"), F.asc_nulls_last("product_id")], k)
     if products is not None:
-        ids = broadcast_if_small(products.select(F.col("id").alias("_pid")))
+        ids = products.select(F.col("id").alias("_pid"))
         top = top.join(ids, top["product_id"] == ids["_pid"], "left").drop("_pid")
     return top.select("brand_id", "product_id", "product_name", "clicks")
 
@@ -121,6 +120,35 @@ def fill_rate_by_domain(mounts: DataFrame, tagloads: DataFrame) -> DataFrame:
                                  domain_counts(tagloads, "tagloads"))
 
 
+def fill_rate_by_publisher(mounts: DataFrame, tagloads: DataFrame) -> DataFrame:
+    """Mount rows per page view for each publisher, matched on its id as given."""
+    by_publisher = [df.select(F.col("publisher_id").alias("domain")) for df in (mounts, tagloads)]
+    return fill_rate_by_domain(*by_publisher).withColumnRenamed("domain", "publisher_id")
+
+
+def click_through_rate_by_product(clicks: DataFrame, shown: DataFrame) -> DataFrame:
+    """Click rows per distinct event that showed the product.
+
+    Products seen on one side only count 0 on the other; rows without a
+    product are left out.
+    """
+    c = (clicks.where(F.col("product_id").isNotNull()).groupBy("product_id")
+         .agg(F.count(F.lit(1)).alias("clicks")))
+    s = (shown.where(F.col("product_id").isNotNull()).groupBy("product_id")
+         .agg(F.count_distinct("eid").alias("impressions")))
+    return c.join(s, "product_id", "full").select(
+        "product_id", F.coalesce("clicks", F.lit(0)).alias("clicks"),
+        F.coalesce("impressions", F.lit(0)).alias("impressions"),
+        safe_ratio(F.col("clicks"), F.col("impressions")).alias("click_through_rate"))
+
+
+def daily_reach_by_brand(impressions: DataFrame) -> DataFrame:
+    """Distinct devices per brand and UTC day of the event; rows without a time are left out."""
+    dated = impressions.withColumn("event_day", event_day(F.col("event_created_at")))
+    return (dated.where(F.col("event_day").isNotNull()).groupBy("brand_id", "event_day")
+            .agg(F.count_distinct("did").alias("reach")))
+
+
 def advertised_reach(impressions: DataFrame) -> DataFrame:
     """One row: distinct non-NULL devices among impression rows."""
     return impressions.agg(F.count_distinct("did").alias("unique_users_advertised_to"))

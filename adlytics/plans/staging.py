@@ -191,3 +191,16 @@ def event_documents(events: DataFrame) -> DataFrame:
     the event schema gives the input row."""
     row = F.struct(*[F.col(f.name) for f in schemas.EVENT.fields])
     return events.select(to_json_text(row, keep_nulls=True).alias("line"))
+
+
+def distinct_events(events: DataFrame) -> DataFrame:
+    """Each distinct event once, as JSON object text, with its number of copies.
+
+    Events are the same if all their fields are, nested ones included; NULL
+    equals NULL.
+    """
+    names = [f.name for f in schemas.EVENT.fields]
+    counted = events.groupBy(*names).agg(F.count(F.lit(1)).alias("copies"))
+    return counted.select(
+        "event_name", "event_created_at", to_json_text(F.col("event_data")).alias("event_data"),
+        to_json_text(F.col("event_context")).alias("event_context"), "copies")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adlytics.plans import staging
-from adlytics.sources import tables
+from adlytics.sources import landing, tables
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
@@ -29,7 +29,7 @@ def register_views(spark: SparkSession, root: str) -> list[str]:
     `dim_products` and `dim_campaigns`. Returns the names registered.
     """
     root = root.rstrip("/")
-    events = tables.read_events(spark, f"{root}/ad_events.parquet")
+    events = landing.read_events(spark, f"{root}/ad_events.parquet")
     products = tables.read_products(spark, f"{root}/products.parquet")
     campaigns = tables.read_campaigns(spark, f"{root}/campaign_versions.parquet")
     views = {

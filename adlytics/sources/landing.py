@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
@@ -52,12 +52,17 @@ def list_event_files(spark: SparkSession, folder: str) -> list[str]:
     return sorted(found)
 
 
-def _read_as_events(spark: SparkSession, paths: list[str]) -> DataFrame:
+def _file_name() -> Column:
+    """Base name of a row's file as listed; Spark gives it percent-encoded."""
+    name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
+    return F.url_decode(name).alias(_FILE)
+
+
+def _read_as_events(spark: SparkSession, paths: list[str], skip_damaged: bool) -> DataFrame:
     df = (spark.read.schema(schemas.EVENT)
-          .option("ignoreCorruptFiles", "true")
+          .option("ignoreCorruptFiles", str(skip_damaged).lower())
           .parquet(*paths))
-    return df.select(*[f.name for f in schemas.EVENT.fields],
-                     F.col("_metadata.file_name").alias(_FILE))
+    return df.select(*[f.name for f in schemas.EVENT.fields], _file_name())
 
 
 def _footer_schema(spark: SparkSession, path: str):
@@ -93,9 +98,10 @@ def _merged_footers(spark: SparkSession, paths: list[str]) -> StructType | None:
         return None
 
 
-def read_event_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+def read_event_files(spark: SparkSession, paths: list[str], skip_damaged: bool = False) -> DataFrame:
     """Rows of the given event files in the event schema, with the base name
-    of the file each row came from. Unreadable files yield no rows.
+    of the file each row came from. An unreadable file is an error, or with
+    `skip_damaged` yields no rows from where it is damaged.
 
     Files are read together with the event schema when their footers agree
     with it (fields matched by name, a field a file lacks is NULL). A file
@@ -108,7 +114,7 @@ def read_event_files(spark: SparkSession, paths: list[str]) -> DataFrame:
         return spark.createDataFrame([], schemas.EVENT).withColumn(_FILE, F.lit(None).cast("string"))
     merged = _merged_footers(spark, paths)
     if merged is not None and _fits(merged, schemas.EVENT):
-        return _read_as_events(spark, paths)
+        return _read_as_events(spark, paths, skip_damaged)
     fitting: list[str] = []
     groups: dict[str, tuple[StructType, list[str]]] = {}
     for path in paths:
@@ -117,17 +123,46 @@ def read_event_files(spark: SparkSession, paths: list[str]) -> DataFrame:
             fitting.append(path)
         else:
             groups.setdefault(schema.json(), (schema, []))[1].append(path)
-    parts = [_read_as_events(spark, fitting)] if fitting else []
+    parts = [_read_as_events(spark, fitting, skip_damaged)] if fitting else []
     for schema, group in groups.values():
-        own = spark.read.schema(schema).parquet(*group)
-        parts.append(conform_frame(own, schemas.EVENT,
-                                   F.col("_metadata.file_name").alias(_FILE)))
+        own = (spark.read.schema(schema).option("ignoreCorruptFiles", str(skip_damaged).lower())
+               .parquet(*group))
+        parts.append(conform_frame(own, schemas.EVENT, _file_name()))
     result = parts[0]
     for part in parts[1:]:
         result = result.unionByName(part)
     return result
 
 
+def read_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw events of every file in a folder (or of one file), matched by name."""
+    return read_event_files(spark, list_event_files(spark, folder)).drop(_FILE)
+
+
+def whole_files(spark: SparkSession, paths: list[str]) -> list[str]:
+    """The files of which every row can be read.
+
+    Spark skips a damaged file from the damage on and keeps the rows before
+    it. So that no file lands partly, the rows that can be decoded are counted
+    against those the file declares. This reads the files once more.
+    """
+    readable = [path for path in paths if _footer_schema(spark, path) is not None]
+    if not readable:
+        return []
+    columns = [f.name for f in schemas.EVENT.fields]
+    decoded = (read_event_files(spark, readable, skip_damaged=True)
+               .select(_FILE, F.xxhash64(*columns).alias("digest"))
+               .groupBy(_FILE).agg(F.count("digest").alias("rows"), F.max("digest").alias("digest")))
+    declared = (spark.read.schema(schemas.EVENT).parquet(*readable)
+                .groupBy(_file_name()).agg(F.count(F.lit(1)).alias("declared")))
+    # The digest is asked for because Spark decodes only what a result needs.
+    damaged = {row[_FILE] for row in declared.join(decoded, _FILE, "left")
+               .where(~F.col("rows").eqNullSafe(F.col("declared"))).select(_FILE, "digest").collect()}
+    for name in sorted(damaged):
+        log.warning("skipping damaged event file %s", name)
+    return [path for path in readable if path.rsplit("/", 1)[-1] not in damaged]
+
+
 def to_raw(events: DataFrame) -> DataFrame:
     """Raw-table form of events: payload and context as JSON object text."""
     return events.select(
@@ -138,19 +173,17 @@ def to_raw(events: DataFrame) -> DataFrame:
     )
 
 
-def file_statuses(spark: SparkSession, paths: list[str], landed: DataFrame) -> DataFrame:
-    """file_name, rows, status for each listed file, given the landed rows
-    tagged with their file. Only files that contributed no row are probed
-    for readability, so a normal load probes nothing."""
+def file_statuses(spark: SparkSession, paths: list[str], whole: list[str],
+                  landed: DataFrame) -> DataFrame:
+    """file_name, rows, status for each listed file, given the whole files
+    and the landed rows tagged with their file."""
     counts = {r[_FILE]: r["rows"] for r in
               landed.groupBy(_FILE).agg(F.count(F.lit(1)).alias("rows")).collect()}
     rows = []
     for path in paths:
         name = path.rsplit("/", 1)[-1]
-        if name in counts:
-            rows.append((name, int(counts[name]), "loaded"))
-        elif _footer_schema(spark, path) is not None:
-            rows.append((name, 0, "loaded"))
+        if path in whole:
+            rows.append((name, int(counts.get(name, 0)), "loaded"))
         else:
             rows.append((name, 0, "skipped"))
     return spark.createDataFrame(rows, "file_name string, rows bigint, status string")
@@ -162,9 +195,10 @@ def land_all(spark: SparkSession, folder: str, table: str) -> tuple[DataFrame, D
     Returns (raw table as stored, load report).
     """
     paths = list_event_files(spark, folder)
-    raw = to_raw(read_event_files(spark, paths))
+    whole = whole_files(spark, paths)
+    raw = to_raw(read_event_files(spark, whole))
     stored = spark.read.parquet(store.publish(raw, table))
-    report = file_statuses(spark, paths, stored)
+    report = file_statuses(spark, paths, whole, stored)
     return stored.select(*RAW_COLUMNS), report
 
 
@@ -200,7 +234,8 @@ def land_new(spark: SparkSession, folder: str, table: str) -> DataFrame:
         runs = store.committed_runs(spark, f"{table}/manifest")
         run = (runs[-1] + 1) if runs else 1
         data_path = f"{table}/data/run={run}"
-        to_raw(read_event_files(spark, new)).write.mode("overwrite").parquet(data_path)
-        statuses = file_statuses(spark, new, spark.read.parquet(data_path))
+        whole = whole_files(spark, new)
+        to_raw(read_event_files(spark, whole)).write.mode("overwrite").parquet(data_path)
+        statuses = file_statuses(spark, new, whole, spark.read.parquet(data_path))
         statuses.write.mode("overwrite").parquet(f"{table}/manifest/run={run}")
     return landed_table(spark, table)

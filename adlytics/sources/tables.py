@@ -76,11 +76,6 @@ def read_seed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFra
     )
 
 
-def read_events(spark: SparkSession, path: str) -> DataFrame:
-    """Raw events from Parquet, cast to the event schema."""
-    return read_parquet_typed(spark, path, schemas.EVENT)
-
-
 def read_products(spark: SparkSession, path: str) -> DataFrame:
     if path.endswith(".csv"):
         return read_seed_csv(spark, path, schemas.PRODUCT_SEED)

@@ -121,9 +121,11 @@ PARTIALS = {
 
 
 def maintain_state(spark: SparkSession, folder: str, table: str,
-                   partials: tuple[str, ...] = (), tagloads: bool = False) -> None:
+                   partials: tuple[str, ...] = (), tagloads: bool = False,
+                   publish: Callable[[], DataFrame] | None = None) -> None:
     """Keep the page-view fact (if asked) and per-batch partial states
-    current under `table` as the events folder grows."""
+    current under `table` as the events folder grows. `publish` renews the
+    report that rests on them after each batch; a replayed batch renews it again."""
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -134,6 +136,8 @@ def maintain_state(spark: SparkSession, folder: str, table: str,
             # Merging is idempotent, so a replayed batch may merge again.
             incremental.upsert_tagloads(spark, batch, f"{table}/tagloads")
         batch.unpersist()
+        if publish:
+            publish()
 
     writer = (event_stream(spark, folder).writeStream
               .option("checkpointLocation", f"{table}/_checkpoint")
@@ -167,37 +171,48 @@ def stream_tagloads(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return stored_tagloads(spark, table)
 
 
+def _kept_current(spark: SparkSession, folder: str, table: str, report: Callable[[], DataFrame],
+                  partials: tuple[str, ...] = (), tagloads: bool = False) -> DataFrame:
+    """Publish the report after each batch, and once more for a run without new events."""
+    publish = lambda: publish_report(report(), table)
+    maintain_state(spark, folder, table, partials, tagloads, publish)
+    return publish()
+
+
 def stream_fill_rate(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    maintain_state(spark, folder, table, ("mount_counts",), tagloads=True)
-    empty = _mount_counts(_empty_events(spark))
-    mounts = (partial_state(spark, table, "mount_counts", empty)
-              .groupBy("domain").agg(F.sum("mounts").cast("long").alias("mounts")))
-    tagloads = reports.domain_counts(stored_tagloads(spark, table), "tagloads")
-    return publish_report(reports.fill_rate_from_counts(mounts, tagloads), table)
+    def report() -> DataFrame:
+        mounts = (partial_state(spark, table, "mount_counts", _mount_counts(_empty_events(spark)))
+                  .groupBy("domain").agg(F.sum("mounts").cast("long").alias("mounts")))
+        tagloads = reports.domain_counts(stored_tagloads(spark, table), "tagloads")
+        return reports.fill_rate_from_counts(mounts, tagloads)
+
+    return _kept_current(spark, folder, table, report, ("mount_counts",), tagloads=True)
 
 
 def stream_top_articles(spark: SparkSession, folder: str, table: str, k: int = 5) -> DataFrame:
-    maintain_state(spark, folder, table, tagloads=True)
-    return publish_report(reports.top_articles_by_domain(stored_tagloads(spark, table), k), table)
+    report = lambda: reports.top_articles_by_domain(stored_tagloads(spark, table), k)
+    return _kept_current(spark, folder, table, report, tagloads=True)
 
 
 def stream_top_clicked(spark: SparkSession, folder: str, table: str,
                        products: DataFrame | None, days: int = 7, k: int = 3) -> DataFrame:
-    maintain_state(spark, folder, table, ("daily_clicks",))
-    empty = _daily_clicks(_empty_events(spark))
-    daily = partial_state(spark, table, "daily_clicks", empty)
-    return publish_report(reports.top_clicked_from_daily(daily, products, days, k), table)
+    def report() -> DataFrame:
+        daily = partial_state(spark, table, "daily_clicks", _daily_clicks(_empty_events(spark)))
+        return reports.top_clicked_from_daily(daily, products, days, k)
+
+    return _kept_current(spark, folder, table, report, ("daily_clicks",))
 
 
 def stream_advertised_reach(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    maintain_state(spark, folder, table, ("devices",))
-    devices = partial_state(spark, table, "devices", _devices(_empty_events(spark)))
-    return publish_report(reports.advertised_reach(devices), table)
+    report = lambda: reports.advertised_reach(
+        partial_state(spark, table, "devices", _devices(_empty_events(spark))))
+    return _kept_current(spark, folder, table, report, ("devices",))
 
 
 def stream_duplicate_click_ids(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    maintain_state(spark, folder, table, ("click_id_counts",))
-    counts = partial_state(spark, table, "click_id_counts",
-                           _click_id_counts(_empty_events(spark)))
-    totals = counts.groupBy("click_id").agg(F.sum("c").cast("long").alias("c"))
-    return publish_report(totals.where(F.col("c") > 1), table)
+    def report() -> DataFrame:
+        counts = partial_state(spark, table, "click_id_counts", _click_id_counts(_empty_events(spark)))
+        totals = counts.groupBy("click_id").agg(F.sum("c").cast("long").alias("c"))
+        return totals.where(F.col("c") > 1)
+
+    return _kept_current(spark, folder, table, report, ("click_id_counts",))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from adlytics import schemas
 from adlytics.plans import reports, staging
-from adlytics.sources import tables
+from adlytics.sources import landing
 from tests.conftest import data_dir
 from tests.helpers import diff, rows_of_spark
 
@@ -36,7 +36,7 @@ def _edge_events(spark):
 
 def _sources(spark):
     yield _edge_events(spark)
-    yield tables.read_events(spark, f"{data_dir()}/odd/ad_events.parquet")
+    yield landing.read_events(spark, f"{data_dir()}/odd/ad_events.parquet")
 
 
 @pytest.mark.parametrize("source", [0, 1])
@@ -59,7 +59,7 @@ def test_mount_sizes_sum_to_mount_fact_counts(spark, source):
 
 
 def test_tagload_prefix_carry_picks_the_same_values(spark):
-    events = tables.read_events(spark, f"{data_dir()}/odd/ad_events.parquet")
+    events = landing.read_events(spark, f"{data_dir()}/odd/ad_events.parquet")
     full = staging.tagloads(events).select("pvid", "domain", "url", "tagload_at")
     narrow = staging.tagloads(events, carry=2)
     got, want = rows_of_spark(narrow), rows_of_spark(full)

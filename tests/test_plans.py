@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adlytics.plans import attribution, quality, reports, staging
-from adlytics.sources import event_lines, tables
+from adlytics.sources import event_lines, landing, tables
 from tests.conftest import data_dir
 from tests.helpers import diff, rows_of_spark
 
@@ -23,7 +23,7 @@ FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "CartesianProduc
 
 def _inputs(spark, folder="odd"):
     root = f"{data_dir()}/{folder}"
-    events = tables.read_events(spark, f"{root}/ad_events.parquet")
+    events = landing.read_events(spark, f"{root}/ad_events.parquet")
     campaigns = tables.read_campaigns(spark, f"{root}/campaign_versions.parquet")
     products = tables.read_products(spark, f"{root}/products.parquet")
     return events, campaigns, products
