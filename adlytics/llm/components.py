@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from adlytics.session import ensure_checkpoint_dir
+from adlytics.llm.shared import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,15 +17,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     links only meets the minimum over them. Links may repeat and may join a
     node to itself.
     """
-    ensure_checkpoint_dir(links.sparkSession)
     edges = links.select(F.greatest("left", "right").alias("high"), F.least("left", "right").alias("low"))
-    edges = edges.where("high != low").distinct().checkpoint()
+    edges = stored(edges.where("high != low").distinct(), "component-links")
     before = None
     while (state := _digest(edges)) != before:
         before = state
-        both = edges.union(edges.select(F.col("low").alias("high"), F.col("high").alias("low")))
+        both = edges.select(F.inline(F.array(F.struct("high", "low"), F.struct(F.col("low").alias("high"), F.col("high").alias("low")))))
         edges = _under_minimum(both, larger=True)
-        edges = _under_minimum(edges, larger=False).checkpoint()
+        edges = stored(_under_minimum(edges, larger=False), "component-links")
     nodes = edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
     roots = edges.select("low").distinct().select(F.col("low").alias("node"), F.col("low").alias("component"))
     return nodes.union(roots)

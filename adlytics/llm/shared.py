@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adlytics.session import ensure_checkpoint_dir
 
+#: Makes Spark delete the shuffle files of a query once it has ended.
+REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def new_shared_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder under the cluster's checkpoint folder.
@@ -30,8 +33,15 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Write rows as Parquet under the checkpoint folder and read them back.
 
     This cuts the lineage: what follows survives the loss of executors without
-    computing the rows again.
+    computing the rows again. Nothing needs the shuffle files behind them any
+    more, so they are removed at once and do not pile up over many steps.
     """
-    path = f"{ensure_checkpoint_dir(rows.sparkSession).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    before = spark.conf.get(REMOVE_SHUFFLES)
+    spark.conf.set(REMOVE_SHUFFLES, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        spark.conf.set(REMOVE_SHUFFLES, before)
+    return spark.read.schema(rows.schema).parquet(path)
