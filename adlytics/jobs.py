@@ -2,7 +2,7 @@
 
 Each job takes a SparkSession and the folder holding the input tables
 (`ad_events.parquet`, `event_lines.parquet`, `products.parquet`,
-`campaign_versions.parquet`, `brands.parquet`) and returns a DataFrame.
+`campaign_versions.parquet`, `brands.parquet`, `seed_lines.parquet`) and returns a DataFrame.
 Jobs that the pipeline stores (facts, dimensions, reports, landed tables)
 write a new version under the session's table folder and return the stored
 rows; the others return the lazily planned result.
@@ -11,9 +11,12 @@ rows; the others return the lazily planned result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from adlytics import schemas
-from adlytics.plans import attribution, build, dimensions, incremental, quality, reports, staging
+from adlytics.plans import (
+    attribution, billing, build, dimensions, incremental, journeys, quality, reports, staging, views,
+)
 from adlytics.session import configure, table_location
 from adlytics.sources import event_lines, landing, store, tables
 from adlytics.streaming import events as streams
@@ -166,6 +169,34 @@ def build_campaign_dimension(spark: SparkSession, root: str) -> DataFrame:
     return _stored(dim, i, "dim_campaigns", "campaign_versions")
 
 
+def load_product_csv(spark: SparkSession, root: str) -> DataFrame:
+    """The product catalogue from the records of its CSV files."""
+    return _load_seed(Inputs(spark, root), "seeds/dim_product/", schemas.PRODUCT_SEED, "csv_products")
+
+
+def load_campaign_csv(spark: SparkSession, root: str) -> DataFrame:
+    """The campaign history from the records of its CSV files."""
+    return _load_seed(Inputs(spark, root), "seeds/dim_campaign/", schemas.CAMPAIGN_SEED, "csv_campaigns")
+
+
+def _load_seed(i: Inputs, folder: str, schema: StructType, name: str) -> DataFrame:
+    lines = i.spark.read.parquet(i.path("seed_lines"))
+    return _stored(tables.parse_seed_records(lines, folder, schema), i, name, "seed_lines")
+
+
+def trace_page_views(spark: SparkSession, root: str) -> DataFrame:
+    """Each page view with its ad units, shown products and clicks."""
+    i = Inputs(spark, root)
+    return _stored(journeys.trace_page_views(i.events()), i, "page_view_steps", "ad_events")
+
+
+def credit_clicks_to_impressions(spark: SparkSession, root: str) -> DataFrame:
+    """Each click with the last time its device had been shown the product."""
+    events = Inputs(spark, root).events()
+    return journeys.credit_clicks(staging.clicks(events),
+                                  staging.impression_keys(events, ("product_id",), ("did", "eid")))
+
+
 # --- reports ---------------------------------------------------------------------
 
 def top_articles_by_domain(spark: SparkSession, root: str) -> DataFrame:
@@ -280,6 +311,24 @@ def reach_by_campaign_version(spark: SparkSession, root: str) -> DataFrame:
     return attribution.reach_by_campaign_version(keys, i.campaigns())
 
 
+def bill_campaigns(spark: SparkSession, root: str) -> DataFrame:
+    """What each campaign version owes for its clicks or impressions."""
+    i = Inputs(spark, root)
+    report = billing.bill_campaigns(_shown_products(i), staging.click_keys(i.events()), i.campaigns())
+    return _stored(report, i, "campaign_bills", "ad_events", "campaign_versions")
+
+
+def publish_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Store the five main reports, name them for SQL and list their sizes."""
+    return views.publish_reports({
+        "top_articles_by_domain": top_articles_by_domain(spark, root),
+        "top_clicked_products_final_week": top_clicked_products_final_week(spark, root),
+        "top_product_per_campaign": top_product_per_campaign(spark, root),
+        "fill_rate_by_domain": fill_rate_by_domain(spark, root),
+        "advertised_reach": advertised_reach(spark, root),
+    })
+
+
 # --- incremental maintenance --------------------------------------------------------
 
 def merge_tagloads_incremental(spark: SparkSession, root: str) -> DataFrame:

@@ -179,6 +179,12 @@ def clicks(events: DataFrame, names: tuple[str, ...] = (PRODUCT_CLICK,)) -> Data
     )
 
 
+def click_keys(events: DataFrame) -> DataFrame:
+    """Time, event id and brand of each click event."""
+    return events.where(name_is(PRODUCT_CLICK)).select(
+        event_time().alias("event_created_at"), context("eid").alias("eid"), payload("brand_id").alias("brand_id"))
+
+
 def clicks_with_aliases(events: DataFrame) -> DataFrame:
     """Click fact accepting the alternative click event spellings."""
     return clicks(events, CLICK_ALIASES)

@@ -8,12 +8,39 @@ Parquet scan) and nothing is computed until the query runs.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adlytics.plans import staging
 from adlytics.sources import landing, tables
 
 
+#: In which order users see the rows of each report.
+REPORT_ORDER = {
+    "top_articles_by_domain": ("domain", "-tagloads", "url"),
+    "top_clicked_products_final_week": ("brand_id", "-clicks", "product_id"),
+    "top_product_per_campaign": ("campaign_id",),
+    "fill_rate_by_domain": ("domain",),
+    "advertised_reach": (),
+}
+
+
+def publish_reports(stored: dict[str, DataFrame]) -> DataFrame:
+    """Name stored reports for `spark.sql` and return (relation, rows) for each.
+
+    Selecting from a report reads its stored rows, in the order of
+    `REPORT_ORDER` with NULLs last.
+    """
+    sizes = []
+    for name, report in stored.items():
+        order = [F.desc_nulls_last(c[1:]) if c.startswith("-") else F.asc_nulls_last(c) for c in REPORT_ORDER[name]]
+        publish_view(report.orderBy(*order) if order else report, name)
+        sizes.append(report.agg(F.lit(name).alias("relation"), F.count("*").alias("rows")))
+    return reduce(DataFrame.union, sizes)
+
+
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Name `df` for `spark.sql` in this session; returns it unchanged."""
     df.createOrReplaceTempView(name)

@@ -76,6 +76,23 @@ def read_seed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFra
     )
 
 
+def parse_seed_records(lines: DataFrame, folder: str, schema: StructType) -> DataFrame:
+    """Typed rows of the CSV records (source_file, record) of one folder's files.
+
+    A record is one CSV record, which may hold line breaks in quotes. Each
+    file's header must name the declared columns in their order. Empty cells
+    are NULL, other text stays as it is. A value that does not fit its type, a
+    record with another number of cells or another header fails the load.
+    """
+    header = ",".join(schema.fieldNames())
+    is_row = (F.when(~F.col("record").startswith("id,"), True)
+              .when(F.regexp_replace("record", '["\\r\\n]', "") == header, False)
+              .otherwise(F.raise_error(F.concat(F.lit("unexpected header: "), "record")).cast("boolean")))
+    options = {"mode": "FAILFAST", "escape": '"', "multiLine": "true", "dateFormat": "yyyy-MM-dd"}
+    row = F.from_csv("record", schema.simpleString()[len("struct<"):-1].replace(":", " "), options)
+    return lines.where(F.col("source_file").startswith(folder)).where(is_row).select(F.inline(F.array(row)))
+
+
 def read_products(spark: SparkSession, path: str) -> DataFrame:
     if path.endswith(".csv"):
         return read_seed_csv(spark, path, schemas.PRODUCT_SEED)
