@@ -75,7 +75,8 @@ def _join_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Fold the filters of many tasks, holding one pair of planes per part."""
     held: dict[int, tuple[np.ndarray, np.ndarray]] = {}
     for batch in batches:
-        for row in batch.to_pylist():
+        for i in range(len(batch)):
+            row = batch.slice(i, 1).to_pylist()[0]
             once, twice = _unpacked(row, "once"), _unpacked(row, "twice")
             if row["part"] in held:
                 old_once, old_twice = held[row["part"]]

@@ -41,6 +41,8 @@ HUBS = 8
 TRIED = 64
 #: Sets with more rare shingles than this never enumerate pairs: the pairs alone would outweigh any list.
 MOST_PAIRED = 48
+#: Shingles or keys that a worker gathers before it hands them on, so that its memory does not follow the batch.
+AT_ONCE = 1 << 18
 
 
 def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
@@ -73,18 +75,21 @@ def _described(docs: DataFrame, twice, percent: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes, sizes, alone, sets = [], [], [], []
+            done, held, nodes, sizes, alone, sets = 0, 0, [], [], [], []
             for keys in shingle_sets(batch.column(1)):
                 single = int((~twice.value.seen_twice(keys)).sum())
                 folded = np.array([keys.sum(dtype=np.uint64), np.bitwise_xor.reduce(mix(keys ^ np.uint64(len(keys))))])
                 nodes.append(folded.tobytes() if len(keys) else None)
                 sizes.append(len(keys))
+                held += len(keys)
                 alone.append(single)
                 sets.append(keys.view(np.int64) if len(keys) and single <= _spare(len(keys), percent) else None)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(nodes, pa.binary()), pa.array(sizes, pa.int64()),
-                 pa.array(alone, pa.int64()), pa.array(sets, pa.list_(pa.int64()))],
-                ["doc_id", "node", "size", "alone", "shingles"])
+                if held >= AT_ONCE or done + len(sizes) == len(batch):
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0).slice(done, len(sizes)), pa.array(nodes, pa.binary()), pa.array(sizes, pa.int64()),
+                         pa.array(alone, pa.int64()), pa.array(sets, pa.list_(pa.int64()))],
+                        ["doc_id", "node", "size", "alone", "shingles"])
+                    done, held, nodes, sizes, alone, sets = done + len(sizes), 0, [], [], [], []
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.mapInArrow(run, f"doc_id {kind}, node binary, size long, alone long, shingles array<long>")
@@ -119,7 +124,7 @@ def _rarest(sets: DataFrame, twice, common, percent: int, boundary: int, one_in:
         order = np.argsort(common.value, kind="stable")
         ordered = common.value[order]
         for batch in batches:
-            row, key, rest = [], [], []
+            row, key, rest, held = [], [], [], 0
             for i, shingles in enumerate(batch.column("shingles")):
                 keys = shingles.values.to_numpy()
                 unique = ~twice.value.seen_twice(keys.view(np.uint64))
@@ -145,12 +150,13 @@ def _rarest(sets: DataFrame, twice, common, percent: int, boundary: int, one_in:
                     row.append(np.full(tried.sum(), i))
                     key.append(paired[tried])
                     rest.append((size - right + 1)[tried])
-            if row:
-                rows = pa.array(np.concatenate(row))
-                pairs = pa.array(np.concatenate(key))
-                yield pa.RecordBatch.from_arrays(
-                    [pairs, *(batch.column(name).take(rows) for name in ("node", "size", "alone")),
-                     pa.array(np.concatenate(rest))], ["key", "node", "size", "alone", "rest"])
+                held += size + (len(left) if size <= boundary else 0)
+                if held >= AT_ONCE or i == len(batch) - 1:
+                    rows = pa.array(np.concatenate(row))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.concatenate(key)), *(batch.column(name).take(rows) for name in ("node", "size", "alone")),
+                         pa.array(np.concatenate(rest))], ["key", "node", "size", "alone", "rest"])
+                    row, key, rest, held = [], [], [], 0
 
     return sets.select("node", "size", "alone", "shingles").mapInArrow(
         run, "key long, node binary, size long, alone long, rest long")
