@@ -163,6 +163,19 @@ def test_url_templates_follow_the_labels(spark):
     assert [(rows[i].host, rows[i].path) for i in (60, 63, 64, 65)] == [("a.net", "/shop/0"), ("", ""), ("", ""), ("h.org", "")]
 
 
+def test_blocked_sections_leave_their_siblings_allowed(spark):
+    large = [f"http://a.net/s{section}/{i}" for section in range(30) for i in range(25)]
+    small = [f"http://b.net/{section}/1" for section in ("es", "en", "de")]
+    rare = [f"http://c.net/{section}/1" for section in ("es", *range(40))]
+    listed = [f"http://d.net/{user}/1" for user in range(100, 140)]
+    rules = (HostRule("block", "a.net", "/s0/"), HostRule("block", "net", "/es/"), *(HostRule("block", "d.net", f"/{user}/") for user in range(100, 110)))
+    urls = large + small + rare + listed
+    rows = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules).collect()
+    blocked = {urls[row.page_id] for row in rows if row.verdict == "block"}
+    assert len(rows) == len(urls) and blocked == {*large[:25], small[0], rare[0], *listed}
+    assert {row.template for row in rows if row.host == "d.net"} == {"/*/1"}
+
+
 @pytest.mark.parametrize("job", [similar_groups, drop_repeated_lines, apply_rules, pack_texts, lambda docs: train_bigram_model(docs).score(docs),
                                  lambda docs: find_secrets(docs, learn_formats(docs)),
                                  lambda docs: grade_texts(docs, train_quality_model(docs, docs.selectExpr("doc_id", "1 AS grade"), 3))])
