@@ -23,7 +23,7 @@ SECTION_PAGES = 20
 MANY_VALUES = 20
 #: Values of a wildcard with blocked pages that it takes to block the other values.
 BLOCKED_VALUES = 5
-#: Levels of the tree; whatever lies deeper belongs to the template above it.
+#: Levels of the tree that all templates have. Deeper ones are added where they can change a verdict.
 LEVELS = 4
 #: Labelled pages a branch needs to be merged with another.
 MIN_LABELLED = 5
@@ -52,10 +52,16 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return F.translate(part(1), upper, lower), part(2)
 
 
-def _branches(pages: DataFrame, level: int) -> DataFrame:
+def _undecided(pages: DataFrame) -> DataFrame:
+    """Templates (host, template) with blocked pages, pages without a rule, and segments below them."""
+    return pages.groupBy("host", "template").agg(
+        F.max("blocked").alias("bad"), F.max(F.col("given").isNull()).alias("open"), F.count("segment").alias("deeper")).where(
+        "bad = 1 AND open AND deeper > 0").select("host", "template")
+
+
+def _branches(pages: DataFrame) -> DataFrame:
     """Segments that stay literal at a level: (host, template, segment, name)."""
-    segment = F.get("segments", F.lit(level))
-    counts = pages.where(segment.isNotNull()).groupBy("host", "template", segment.alias("segment")).agg(
+    counts = pages.where("segment IS NOT NULL").groupBy("host", "template", "segment").agg(
         F.count("*").alias("pages"), F.count("blocked").alias("labelled"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("blocked"))
     section = F.col("pages") >= SECTION_PAGES
     parents = counts.groupBy("host", "template").agg(F.count_if(~section).alias("small"))
@@ -102,9 +108,15 @@ def judge_urls(pages: DataFrame, rules: tuple[HostRule, ...], url: str = "url",
         F.filter(F.split("path", "/"), lambda segment: segment != "").alias("segments"), F.lit("").alias("template"),
         F.array().cast("array<string>").alias("values"))
     judged = stored(judged.withColumn("blocked", (F.col("given") == "block").cast("int")), "url-templates")
-    for level in range(LEVELS):
-        segment = F.get("segments", F.lit(level))
-        named = judged.withColumn("segment", segment).join(_branches(judged, level), ["host", "template", "segment"], "left")
+    depth = judged.agg(F.max(F.size("segments"))).first()[0] or 0
+    for level in range(depth):
+        split = judged.withColumn("segment", F.get("segments", F.lit(level)))
+        if level >= LEVELS:
+            undecided = stored(_undecided(split), "url-templates").withColumn("undecided", F.lit(True))
+            if undecided.isEmpty():
+                break
+            split = split.join(undecided, ["host", "template"], "left").withColumn("segment", F.when(F.col("undecided"), F.col("segment")))
+        named = split.join(_branches(split), ["host", "template", "segment"], "left")
         step = F.when(F.col("segment").isNull(), F.lit("")).otherwise(F.concat(F.lit("/"), F.coalesce("name", F.lit("*"))))
         values = F.when(F.col("segment").isNotNull() & F.col("name").isNull(), F.array_append("values", F.col("segment"))).otherwise(F.col("values"))
         judged = stored(named.withColumns({"template": F.concat("template", step), "values": values}).select(*judged.columns), "url-templates")

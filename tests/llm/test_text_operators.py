@@ -176,6 +176,13 @@ def test_blocked_sections_leave_their_siblings_allowed(spark):
     assert {row.template for row in rows if row.host == "d.net"} == {"/*/1"}
 
 
+def test_deep_sections_have_verdicts_of_their_own(spark):
+    urls = [f"http://a.net/{user}/a/b/c/d/{section}/{i}" for user in range(40) for section in ("es", "en") for i in range(2)]
+    rules = tuple(HostRule("block", "a.net", f"/{user}/a/b/c/d/es/") for user in range(30))
+    rows = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules).collect()
+    assert {urls[row.page_id] for row in rows if row.verdict == "block"} == {url for url in urls if "/es/" in url}
+
+
 @pytest.mark.parametrize("job", [similar_groups, drop_repeated_lines, apply_rules, pack_texts, lambda docs: train_bigram_model(docs).score(docs),
                                  lambda docs: find_secrets(docs, learn_formats(docs)),
                                  lambda docs: grade_texts(docs, train_quality_model(docs, docs.selectExpr("doc_id", "1 AS grade"), 3))])
