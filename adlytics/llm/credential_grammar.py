@@ -168,23 +168,32 @@ def learn_formats(docs: DataFrame, text: str = "text", examples: int = EXAMPLES)
     """Learn the format of each kind from the credentials found in all texts.
 
     All texts are searched; of the distinct credentials of a kind, those with
-    the smallest hashes are learned from, `examples` at most.
+    the smallest hashes are learned from, `examples` at most. The same pass
+    counts the characters of all texts.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        letters = Counter()
+        rows = lambda kinds, found, counts: pa.RecordBatch.from_arrays(
+            [pa.array(kinds, pa.string()), pa.array(found, pa.string()), pa.array(counts, pa.int64())], ["kind", "found", "n"])
         for batch in batches:
-            found = {(kind, secret) for value in batch.column(0) for kind, _, _, secret in known_secrets(value.as_py() or "")}
-            yield pa.RecordBatch.from_pydict({"kind": pa.array([x[0] for x in found], pa.string()),
-                                              "secret": pa.array([x[1] for x in found], pa.string())})
-
-    labelled = stored(docs.select(text).mapInArrow(run, "kind string, secret string").distinct(), "labelled-credentials")
+            secrets = set()
+            for value in batch.column(0):
+                own = value.as_py() or ""
+                letters.update(own)
+                secrets.update((kind, secret) for kind, _, _, secret in known_secrets(own))
+            yield rows([x[0] for x in secrets], [x[1] for x in secrets], [1] * len(secrets))
+        yield rows(["letter"] * len(letters), list(letters), list(letters.values()))
+
+    counted = docs.select(text).mapInArrow(run, "kind string, found string, n long").groupBy("kind", "found").agg(F.sum("n").alias("n"))
+    labelled = stored(counted, "labelled-credentials")
     automata = {}
     for kind in KINDS[:-1]:
-        own = labelled.where(F.col("kind") == kind).orderBy(F.xxhash64("secret"), "secret").limit(examples).collect()
+        own = labelled.where(F.col("kind") == kind).orderBy(F.xxhash64("found"), "found").limit(examples).collect()
         if own:
-            automata[kind] = learn_automaton([row["secret"] for row in own])
-    letters = Counter("".join(row[0] or "" for row in docs.select(F.substring(text, 1, 500)).limit(1_000).collect()))
-    total = letters.total() + 100
+            automata[kind] = learn_automaton([row["found"] for row in own])
+    letters = {row["found"]: row["n"] for row in labelled.where("kind = 'letter'").collect()}
+    total = sum(letters.values()) + 100
     return CredentialFormats(automata, {x: math.log((n + 1) / total) for x, n in letters.items()})
 
 

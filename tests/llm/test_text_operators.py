@@ -95,6 +95,12 @@ def test_learned_formats_find_credentials_without_a_keyword(spark):
     assert [span.kind for span in found[1]] == ["assign"] and found[2] == found[3] == []
 
 
+def test_ordinary_characters_are_counted_in_whole_texts(spark):
+    texts = ["a" * 500 + "b" * 1_500, *["a"] * 1_000, "b" * 500, None]
+    ordinary = learn_formats(frame(spark, texts)).ordinary
+    assert ordinary == {"a": pytest.approx(np.log(1_501 / 3_600)), "b": pytest.approx(np.log(2_001 / 3_600))}
+
+
 def test_rules_keep_the_same_texts_in_any_order(spark):
     texts = [" ".join(prose(1, 80)), "few words", None, "", " ".join(["same words again"] * 40), " ".join(prose(2, 80)).upper(),
              " ".join(f"{word}%%" for word in prose(3, 80))]
