@@ -3,8 +3,9 @@
 Credentials that the patterns find are labelled examples. A prefix tree of the
 examples of a kind is turned into a probabilistic automaton by merging states
 whose outgoing frequencies do not differ significantly. It then scores every
-other candidate string of a text: one that fits the format well, and far better
-than ordinary text would, is reported too, whatever stands around it.
+other string of a text that ends at spaces or punctuation marks: one that fits
+the format well, and far better than ordinary text would, is reported too,
+whatever stands around it.
 """
 
 from __future__ import annotations
@@ -12,8 +13,10 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
@@ -23,12 +26,14 @@ from adlytics.llm.shared import stored
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{16,}")
+MARKS = frozenset("+/_.=-")
 KINDS = ("assign", "access", "hex", "format")
 #: Labelled credentials of each kind that an automaton is learned from, at most.
 EXAMPLES = 2_000
 #: A format must explain a string this many times better than ordinary text (natural logarithm).
 MARGIN = 20.0
+#: Strings whose result a worker remembers, as most words of a text come again, and how long they may be.
+REMEMBERED, REMEMBERED_CHARS = 1 << 16, 64
 SPANS = "array<struct<kind:string,start:long,end:long>>"
 
 
@@ -53,6 +58,8 @@ class Automaton:
     counts: list[Counter] = field(default_factory=lambda: [Counter()])
     floor: float = -math.inf
     lengths: range = range(0)
+    #: For each state, what may follow with its log-likelihood and the next state.
+    steps: list[dict[str, tuple[float, int]]] = field(default_factory=list)
 
     def add(self, text: str) -> None:
         state = 0
@@ -101,6 +108,19 @@ class Automaton:
             state = self.moves[state].get(symbol, state)
         return total
 
+    def pieces(self, text: str, start: int, edges: set[int]) -> Iterator[tuple[int, float]]:
+        """(end, log-likelihood) of the pieces from `start` to an edge that fit the format."""
+        total, state = 0.0, 0
+        for end in range(start + 1, min(len(text), start + self.lengths.stop - 1) + 1):
+            step = self.steps[state].get(text[end - 1])
+            if step is None or total + step[0] < self.floor * self.lengths.stop:
+                return
+            total, state = total + step[0], step[1]
+            if end in edges and end - start in self.lengths and "" in self.steps[state]:
+                score = total + self.steps[state][""][0]
+                if score >= self.floor * (end - start + 1):
+                    yield end, score
+
 
 def learn_automaton(examples: list[str], confidence: float = 0.05) -> Automaton:
     """Merge compatible prefix-tree states of the examples, most frequent first.
@@ -135,6 +155,9 @@ def learn_automaton(examples: list[str], confidence: float = 0.05) -> Automaton:
     automaton.floor = scores[len(scores) // 50] if scores else math.inf
     sizes = [len(text) for text in examples] or [0]
     automaton.lengths = range(min(sizes), max(sizes) + 1)
+    reached = set(kept)
+    automaton.steps = [{x: (math.log(n / own.total()), moves[state].get(x, state)) for x, n in own.items()} if state in reached else {}
+                       for state, own in enumerate(automaton.counts)]
     return automaton
 
 
@@ -145,23 +168,41 @@ class CredentialFormats:
     automata: dict[str, Automaton]
     ordinary: dict[str, float]
 
-    def fits(self, text: str) -> bool:
-        """Whether some automaton explains the string well and better than ordinary text."""
-        best = -math.inf
-        for automaton in self.automata.values():
-            score = automaton.log_likelihood(text) if len(text) in automaton.lengths else -math.inf
-            if score > -math.inf and score >= automaton.floor * (len(text) + 1):
-                best = max(best, score)
-        return best > -math.inf and best - sum(self.ordinary.get(x, -9.0) for x in text) > MARGIN
-
-    def secrets(self, text: str) -> list[tuple[str, int, int]]:
-        """Spans by start, then kind: the patterns' and, outside these, the learned formats'."""
-        spans = [found[:3] for found in known_secrets(text)]
-        taken = sorted((start, end) for _, start, end in spans)
-        for match in CANDIDATE.finditer(text):
-            if not any(start < match.end() and match.start() < end for start, end in taken) and self.fits(match[0]):
-                spans.append(("format", *match.span()))
-        return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
+    def pieces(self, text: str, taken: tuple[tuple[int, int], ...] = ()) -> list[tuple[int, int]]:
+        """Spans of a string outside `taken` that some automaton explains well and better than ordinary text.
+
+        Of those that overlap, the one with the greatest advantage is kept.
+        """
+        plain = list(accumulate((self.ordinary.get(x, -9.0) for x in text), initial=0.0))
+        if -plain[-1] <= MARGIN:
+            return []
+        inner = [i for i in range(1, len(text)) if text[i - 1] != text[i] and (text[i - 1] in MARKS or text[i] in MARKS)]
+        starts, edges = [0, *inner], {*inner, len(text)}
+        found = [(plain[end] - plain[start] - score, start, end) for automaton in self.automata.values() for start in starts
+                 for end, score in automaton.pieces(text, start, edges)]
+        spans = list(taken)
+        for loss, start, end in sorted(found):
+            if -loss > MARGIN and not any(start < other_end and other < end for other, other_end in spans):
+                spans.append((start, end))
+        return spans[len(taken):]
+
+    def finder(self) -> Callable[[str], list[tuple[str, int, int]]]:
+        """A function from a text to its spans by start, then kind: the patterns' and, outside these, the learned formats'."""
+        remembered = lru_cache(REMEMBERED)(self.pieces)
+        shortest = min((automaton.lengths.start for automaton in self.automata.values()), default=1)
+        candidate = re.compile(rf"[A-Za-z0-9+/_.=-]{{{shortest},}}")
+
+        def secrets(text: str) -> list[tuple[str, int, int]]:
+            spans = [found[:3] for found in known_secrets(text)]
+            known = [(start, end) for _, start, end in spans]
+            for match in candidate.finditer(text) if self.automata else ():
+                first, last = match.span()
+                taken = tuple((start - first, end - first) for start, end in known if start < last and first < end)
+                pieces = remembered if last - first <= REMEMBERED_CHARS else self.pieces
+                spans += [("format", first + start, first + end) for start, end in pieces(match[0], taken)]
+            return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
+
+        return secrets
 
 
 def learn_formats(docs: DataFrame, text: str = "text", examples: int = EXAMPLES) -> CredentialFormats:
@@ -208,8 +249,9 @@ def find_secrets(docs: DataFrame, formats: CredentialFormats, text: str = "text"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
+        secrets = shared.value.finder()
         for batch in batches:
-            spans = [[dict(zip(("kind", "start", "end"), span)) for span in shared.value.secrets(value.as_py() or "")]
+            spans = [[dict(zip(("kind", "start", "end"), span)) for span in secrets(value.as_py() or "")]
                      for value in batch.column(0)]
             yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(spans, kind)], ["kept", "secrets"])
 

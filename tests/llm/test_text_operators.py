@@ -95,6 +95,15 @@ def test_learned_formats_find_credentials_without_a_keyword(spark):
     assert [span.kind for span in found[1]] == ["assign"] and found[2] == found[3] == []
 
 
+def test_learned_formats_find_short_credentials_beside_punctuation(spark):
+    draw = random.Random(4)
+    secret = lambda: "Q7" + "".join(draw.choices("XZ0189", k=8))
+    formats = learn_formats(frame(spark, [f"{' '.join(prose(i, 100))} token: '{secret()}' and more." for i in range(300)]))
+    texts = [f"It is {secret()}.", f"see/{secret()}/there", f"id={secret()}--{secret()}", "ordinary/words-only."]
+    found = [[tuple(span) for span in row.secrets] for row in find_secrets(frame(spark, texts), formats).orderBy("doc_id").collect()]
+    assert found == [[("format", 6, 16)], [("format", 4, 14)], [("format", 3, 13), ("format", 15, 25)], []]
+
+
 def test_ordinary_characters_are_counted_in_whole_texts(spark):
     texts = ["a" * 500 + "b" * 1_500, *["a"] * 1_000, "b" * 500, None]
     ordinary = learn_formats(frame(spark, texts)).ordinary
