@@ -9,8 +9,10 @@ scores copies in spite of changed, added or missing words.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +23,10 @@ from adlytics.llm.words import Words, runs_of_words, words_of
 SEED_WORDS = 3
 #: Of so many consecutive seeds of an item, the rarest is looked for.
 STRETCH = 3
-#: Share of an item's best possible score that an alignment must reach.
+#: Share of an item's best possible score that an alignment must reach, unless it reaches EXCERPT.
 SIMILAR = 0.5
+#: A score that is enough however long the item is: so many equal words more than changed ones are no chance.
+EXCERPT = 20
 #: Items with fewer words tell nothing: any text may hold them by chance.
 MIN_ITEM_WORDS = 8
 #: Items searched for in one pass; more are searched for in several.
@@ -94,25 +98,42 @@ class Seeds:
         texts = np.searchsorted(words.bounds, at, "right") - 1
         low = np.searchsorted(self.keys, (runs := runs_of_words(words.keys, SEED_WORDS)[at]))
         high = np.searchsorted(self.keys, runs, "right")
-        begins = sorted({(int(text), int(self.item[seed]), int(place - self.place[seed]))
+        begins = sorted({(int(text), int(self.item[seed]), int(place - self.place[seed]), int(place))
                          for text, place, first, last in zip(texts, at, low, high) for seed in range(first, last)})
-        done = 0
-        before = None
-        for text, item, begin in begins:
-            wanted = self.items[item]
-            slack = len(wanted) // 4 + 2
-            if before == (text, item) and begin < done:
-                continue
-            first = max(int(words.bounds[text]), begin - slack)
-            last = min(int(words.bounds[text + 1]), begin + len(wanted) + 2 * slack)
-            score, item_end, end = align(wanted, words.keys[first:last])
-            if score < SIMILAR * len(wanted):
-                continue
-            _, _, size = align(wanted[:item_end][::-1], words.keys[first:first + end][::-1])
-            before, done = (text, item), first + end
-            start, stop = words.starts[first + end - size], words.ends[first + end - 1]
-            yield (text, self.ids[item], score / len(wanted), first + end - size - int(words.bounds[text]),
-                   first + end - 1 - int(words.bounds[text]), words.data[start:stop].tobytes().decode("utf-8", "replace"))
+        for (text, item), seeds in groupby(begins, key=lambda seed: seed[:2]):
+            for score, start, end in self._passages(words, text, item, (seed[2:] for seed in seeds)):
+                passage = words.data[words.starts[start]:words.ends[end - 1]].tobytes().decode("utf-8", "replace")
+                begin = int(words.bounds[text])
+                yield text, self.ids[item], score / len(self.items[item]), start - begin, end - 1 - begin, passage
+
+    def _passages(self, words: Words, text: int, item: int, seeds: Iterator[tuple[int, int]]) -> Iterator[tuple[int, int, int]]:
+        """(score, start, end) of the item's passages in a text, none of which overlap.
+
+        A seed is where the item would begin and where the seed stands. Each is
+        searched around until it is in a passage or nothing more is found.
+        """
+        wanted = self.items[item]
+        slack = len(wanted) // 4 + 2
+        starts, ends, tried = [], [], set()
+        for begin, place in seeds:
+            while True:
+                after = bisect_right(starts, place)
+                if after and place < ends[after - 1]:
+                    break
+                first = max(int(words.bounds[text]), begin - slack, *ends[after - 1:after])
+                last = min(int(words.bounds[text + 1]), begin + len(wanted) + 2 * slack, *starts[after:after + 1])
+                if (first, last) in tried:
+                    break
+                tried.add((first, last))
+                score, item_end, end = align(wanted, words.keys[first:last])
+                if score < min(EXCERPT, SIMILAR * len(wanted)):
+                    break
+                _, _, size = align(wanted[:item_end][::-1], words.keys[first:first + end][::-1])
+                end += first
+                after = bisect_right(starts, end - size)
+                starts.insert(after, end - size)
+                ends.insert(after, end)
+                yield score, end - size, end
 
 
 def _seed_blocks(docs: DataFrame, benchmark: DataFrame, item_id: str, item_text: str) -> Iterator[Seeds]:
@@ -149,8 +170,8 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text"
                        item_id: str = "item_id", item_text: str = "text") -> DataFrame:
     """Return one row for each passage of `docs` that resembles a benchmark item:
 
-    doc_id, item_id, score (1 for a whole, unchanged copy), first_word and
-    last_word (counted from 0 in the text), passage. NULL texts and items with
+    doc_id, item_id, score (1 for a whole, unchanged copy, less for excerpts),
+    first_word and last_word (counted from 0 in the text), passage. NULL texts and items with
     fewer than MIN_ITEM_WORDS words or a NULL id match nothing.
     """
     rows = docs.select(F.col(text).cast("binary").alias("text"), F.col(doc_id).alias("doc_id"))

@@ -129,6 +129,16 @@ def test_edited_benchmark_passages_are_found(spark):
     assert sorted(row.doc_id for row in drop_contaminated(frame(spark, texts), items).collect()) == [1, 3, 4, 5]
 
 
+def test_excerpts_of_long_benchmark_items_are_found(spark):
+    item, around = prose(5, 300), prose(6, 60)
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    texts = [around + item[150:290] + around, around + item[200:230] + around[:40] + item[20:60], around + item[:12] + around]
+    docs = frame(spark, [" ".join(words) for words in texts])
+    found = sorted((row.doc_id, row.first_word, row.last_word) for row in benchmark_passages(docs, items).collect())
+    assert found == [(0, 60, 199), (1, 60, 89), (1, 130, 169)]
+    assert [row.doc_id for row in drop_contaminated(docs, items).collect()] == [2]
+
+
 def test_grades_are_learned_in_order(spark):
     marks = ["awful", "dull", "splendid"]
     texts = [" ".join([*prose(i, 30), marks[i % 3]]) for i in range(240)]
