@@ -28,9 +28,15 @@ def drop_line_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of similar ones."""
-    kept = similar_groups(docs).where("component_id = doc_id OR component_id IS NULL").select("doc_id").distinct()
-    return docs.join(kept.withColumnRenamed("doc_id", "_kept"), F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+    """Keep one document of each group of similar ones: the smallest id's, if any has an id.
+
+    Ids may be missing or repeated, so each row gets a number of its own, which
+    is stored because it could differ if it were computed again.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    key = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_row")
+    groups = similar_groups(rows.select(key.alias("key"), "text"), doc_id="key")
+    return rows.join(groups.where("component_id = doc_id").select("doc_id._row"), "_row", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from adlytics.llm import similarity_join
 from adlytics.llm.credential_grammar import find_secrets, learn_automaton, learn_formats
 from adlytics.llm.decontamination import benchmark_passages, drop_contaminated
@@ -64,6 +65,14 @@ def test_similar_groups_equal_all_pairs(spark, monkeypatch, boundary):
     assert got == {i: (len(sets[i]), group[i]) for i in range(len(texts))}
 
 
+def test_one_document_of_each_group_is_kept_whatever_the_ids(spark):
+    one, two, three = (" ".join(prose(i, 30)) for i in range(3))
+    rows = [(None, one), (None, one), (None, two), (7, two), (7, two), (5, two), (None, three), (7, ""), (7, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert Counter(map(tuple, kept)) == Counter([(None, one), (5, two), (None, three), (7, ""), (7, None)])
+
+
 def test_repeated_lines_stay_in_the_last_document(spark):
     line = "This line stands in many documents"
     texts = [f"{line}\nkept one\r", f"  {line.upper()}\t\n{line}", f"a\n{line}", None, "", "short\nshort", "short", "short"]
