@@ -136,7 +136,7 @@ def _rarest(sets: DataFrame, twice, common, percent: int, boundary: int, one_in:
                 size, shared = len(keys), int(unique.sum())
                 keys = keys[np.lexsort((keys, rank))]
                 spare = _spare(size, percent)
-                if 4 * (size + 1) > 3 * boundary or size > boundary:
+                if 100 * (size + 1) > percent * boundary or size > boundary:
                     places = np.arange(shared, spare + 1)
                     row.append(np.full(len(places), i))
                     key.append(keys[places])

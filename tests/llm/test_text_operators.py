@@ -65,6 +65,13 @@ def test_similar_groups_equal_all_pairs(spark, monkeypatch, boundary):
     assert got == {i: (len(sets[i]), group[i]) for i in range(len(texts))}
 
 
+def test_sets_on_both_sides_of_the_boundary_meet_at_any_percent(spark, monkeypatch):
+    monkeypatch.setattr(similarity_join, "_cheapest_boundary", lambda *_: 60)
+    words = prose(1, 74)
+    groups = similar_groups(frame(spark, [" ".join(words), " ".join(words[:44])]), percent=50, filter_bits=1 << 16)
+    assert [row.component_id for row in groups.collect()] == [0, 0]
+
+
 def test_one_document_of_each_group_is_kept_whatever_the_ids(spark):
     one, two, three = (" ".join(prose(i, 30)) for i in range(3))
     rows = [(None, one), (None, one), (None, two), (7, two), (7, two), (5, two), (None, three), (7, ""), (7, None)]
