@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from adlytics.llm.collocations import find_collocations
 from adlytics.llm.credential_grammar import find_secrets, learn_formats
 from adlytics.llm.decontamination import benchmark_passages
+from adlytics.llm.exact_index import exact_copies
 from adlytics.llm.language_model import train_bigram_model
 from adlytics.llm.ordinal_quality import grade_texts, train_quality_model
 from adlytics.llm.packing import pack_texts
@@ -13,6 +17,7 @@ from adlytics.llm.perspectives import rotate_perspectives
 from adlytics.llm.repeated_lines import drop_repeated_lines
 from adlytics.llm.rule_cascade import apply_rules
 from adlytics.llm.similarity_join import similar_groups
+from adlytics.llm.tokenizer_alignment import align_tokenizers
 from adlytics.llm.url_templates import HostRule, judge_urls
 
 URL_RULES = (
@@ -104,3 +109,24 @@ def repeated_line_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _read(spark, tables_dir, "documents").select("doc_id", "text")
     return drop_repeated_lines(docs).select(
         "doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def exact_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which document stays of each set of identical ones."""
+    return exact_copies(_read(spark, tables_dir, "documents"))
+
+
+def tokenizer_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How a byte-level and a word-piece tokenizer line up in each document.
+
+    Their files lie in the folder that the environment variable TOKENIZER_DIR names.
+    """
+    folder = os.environ["TOKENIZER_DIR"]
+    found = align_tokenizers(_read(spark, tables_dir, "documents"), f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.withColumn("groups_sha256", digest).drop("groups")
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strongest phrases of each language in the documents."""
+    return find_collocations(_read(spark, tables_dir, "documents"))
