@@ -29,7 +29,9 @@ from adlytics.llm.words import mix, runs_of_words, words_of
 #: Keys that a partition's summary holds; partitions are as many as the corpus needs at this size.
 CAPACITY = 1 << 19
 #: Words whose runs a worker gathers before it hands on their summary.
-WORDS_HELD = 1 << 20
+WORDS_HELD = 1 << 19
+#: Phrases handed to Spark at once.
+AT_ONCE = 1 << 16
 BREAKS = b".,;:!?\n\v\f\r"
 _plain = np.arange(256, dtype=np.uint8)
 _plain[ord("A"):ord("Z") + 1] += ord("a") - ord("A")
@@ -45,14 +47,24 @@ def _unpacked(packed: bytes, length: int, kind: type) -> np.ndarray:
     return np.frombuffer(_codec.decompress(packed, length * np.dtype(kind).itemsize, asbytes=True), kind)
 
 
-class Runs(NamedTuple):
-    """Runs of `size` words: a key for each, its language, and where it begins and ends in `data`."""
+class Passage(NamedTuple):
+    """Words of many texts: keys, numbers of their piece and language, and where they begin and end in `data`."""
 
-    size: int
     keys: np.ndarray
+    pieces: np.ndarray
     langs: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
+    data: np.ndarray
+    names: list[str]
+
+    def runs(self, size: int, salts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Keys of the runs of `size` words within a piece, and the first word of each."""
+        count = max(0, len(self.keys) - size + 1)
+        first = np.flatnonzero(self.pieces[:count] == self.pieces[size - 1:])
+        keys = runs_of_words(self.keys, size)[first]
+        keys += salts[self.langs[first]] * np.uint64(2 * size + 1)
+        return mix(keys), first
 
 
 def _plain_texts(texts: pa.Array) -> pa.Array:
@@ -63,34 +75,24 @@ def _plain_texts(texts: pa.Array) -> pa.Array:
     return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(texts), [None, where, pa.py_buffer(data)], 0, texts.offset)
 
 
-def _held_runs(batches: Iterator[pa.RecordBatch], max_words: int,
-               words_held: int) -> Iterator[tuple[list[str], np.ndarray, list[Runs]]]:
-    """Languages, bytes and all runs of up to max_words words within a piece, some words_held words at a time."""
+def _passages(batches: Iterator[pa.RecordBatch], words_held: int) -> Iterator[tuple[Passage, np.ndarray]]:
+    """Passages of some words_held words of whole texts, with a number to tell the runs of languages apart."""
     names: dict[str, int] = {}
-    held, n_words, n_bytes = [], 0, 0
+    held, n_words, n_bytes, n_pieces = [], 0, 0, 0
 
-    def gathered():
-        data = np.concatenate([part for part, _ in held])
-        sizes = []
-        for same_size in zip(*(runs for _, runs in held)):
-            sizes.append(Runs(same_size[0].size, *(np.concatenate(column) for column in list(zip(*same_size))[1:])))
-        return list(names), data, sizes
+    def gathered() -> tuple[Passage, np.ndarray]:
+        salts = [int.from_bytes(hashlib.blake2b(lang.encode(), digest_size=8).digest()) for lang in names]
+        return Passage(*(np.concatenate(column) for column in zip(*held)), list(names)), np.array(salts, np.uint64)
 
     for batch in batches:
-        langs = np.array([names.setdefault(lang, len(names)) for lang in batch.column(0).to_pylist()], np.int64)
-        salts = np.array([int.from_bytes(hashlib.blake2b(lang.encode(), digest_size=8).digest()) for lang in names], np.uint64)
+        langs = np.array([names.setdefault(lang, len(names)) for lang in batch.column(0).to_pylist()], np.int32)
         for words in words_of(_plain_texts(batch.column(1)), lower=False):
-            lang = np.repeat(langs[words.first:words.first + len(words.bounds) - 1], np.diff(words.bounds))
-            text = np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))
-            piece = np.cumsum(words.data == ord("\n"))[words.starts] + text
-            runs = []
-            for size in range(1, max_words + 1):
-                count = max(0, len(piece) - size + 1)
-                whole = np.flatnonzero(piece[:count] == piece[size - 1:])
-                keys = mix(runs_of_words(words.keys, size)[whole] + salts[lang[whole]] * np.uint64(2 * size + 1))
-                runs.append(Runs(size, keys, lang[whole], words.starts[whole] + n_bytes, words.ends[whole + size - 1] + n_bytes))
-            held.append((words.data, runs))
-            n_words, n_bytes = n_words + len(piece), n_bytes + len(words.data)
+            own = np.diff(words.bounds)
+            pieces = (np.cumsum(words.data == ord("\n"))[words.starts] + np.repeat(np.arange(len(own)), own) + n_pieces)
+            held.append((words.keys, pieces, np.repeat(langs[words.first:words.first + len(own)], own),
+                         words.starts + n_bytes, words.ends + n_bytes, words.data))
+            n_words, n_bytes = n_words + len(words.keys), n_bytes + len(words.data)
+            n_pieces += len(words.data) + len(own)
             if n_words >= words_held:
                 yield gathered()
                 held, n_words, n_bytes = [], 0, 0
@@ -148,8 +150,9 @@ def _find_survivors(rows: DataFrame, max_words: int, min_count: int) -> tuple[st
     edges = np.arange((1 << bits) + 1, dtype=np.uint64)
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, _, sizes in _held_runs(batches, max_words, WORDS_HELD):
-            keys, counts = np.unique(np.concatenate([runs.keys for runs in sizes]), return_counts=True)
+        for words, salts in _passages(batches, WORDS_HELD):
+            keys, counts = np.unique(np.concatenate([words.runs(size, salts)[0] for size in range(1, max_words + 1)]),
+                                     return_counts=True)
             cuts = np.searchsorted(keys >> np.uint64(64 - bits), edges)
             parts = []
             for part, (begin, end) in enumerate(zip(cuts, cuts[1:])):
@@ -179,6 +182,16 @@ def _find_survivors(rows: DataFrame, max_words: int, min_count: int) -> tuple[st
     return folder, bits
 
 
+def _survived(folder: str, bits: int, keys: np.ndarray) -> np.ndarray:
+    """Which of the sorted keys may be frequent."""
+    cuts = np.searchsorted(keys >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
+    found = np.zeros(len(keys), bool)
+    for part in np.flatnonzero(np.diff(cuts)):
+        own = slice(cuts[part], cuts[part + 1])
+        found[own] = places_in(mapped(f"{folder}/keys-{part}", "u8"), keys[own])[1]
+    return found
+
+
 def count_phrases(rows: DataFrame, max_words: int, min_count: int) -> DataFrame:
     """Exact counts of all frequent runs in rows of (lang, text): (lang, phrase, words, count).
 
@@ -187,24 +200,25 @@ def count_phrases(rows: DataFrame, max_words: int, min_count: int) -> DataFrame:
     folder, bits = _find_survivors(rows, max_words, min_count)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for langs, data, sizes in _held_runs(batches, max_words, WORDS_HELD):
-            totals = np.bincount(sizes[0].langs, minlength=len(langs))
+        for words, salts in _passages(batches, WORDS_HELD):
+            langs = pa.array(words.names)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(langs), pa.array([""] * len(langs)), pa.array([0] * len(langs), pa.int32()), pa.array(totals)],
-                ["lang", "phrase", "words", "count"])
-            content = data.tobytes()
-            for runs in sizes:
-                keys, first, counts = np.unique(runs.keys, return_index=True, return_counts=True)
-                cuts = np.searchsorted(keys >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
-                frequent = np.concatenate([places_in(mapped(f"{folder}/keys-{part}", "u8"), keys[begin:end])[1]
-                                           for part, (begin, end) in enumerate(zip(cuts, cuts[1:])) if end > begin] or [first > 0])
-                first = first[frequent]
-                phrases = [b" ".join(content[begin:end].split()) for begin, end in
-                           zip(runs.starts[first].tolist(), runs.ends[first].tolist())]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(langs).take(pa.array(runs.langs[first])), pa.array(phrases, pa.binary()).cast(pa.string()),
-                     pa.array(np.full(len(first), runs.size, np.int32)), pa.array(counts[frequent])],
-                    ["lang", "phrase", "words", "count"])
+                [langs, pa.array([""] * len(langs)), pa.array(np.zeros(len(langs), np.int32)),
+                 pa.array(np.bincount(words.langs, minlength=len(langs)))], ["lang", "phrase", "words", "count"])
+            content = words.data.tobytes()
+            for size in range(1, max_words + 1):
+                keys, first = words.runs(size, salts)
+                keys, own, counts = np.unique(keys, return_index=True, return_counts=True)
+                frequent = np.flatnonzero(_survived(folder, bits, keys))
+                first, counts = first[own[frequent]], counts[frequent]
+                for begin in range(0, len(first), AT_ONCE):
+                    some = first[begin:begin + AT_ONCE]
+                    phrases = [b" ".join(content[start:end].split()) for start, end in
+                               zip(words.starts[some].tolist(), words.ends[some + size - 1].tolist())]
+                    yield pa.RecordBatch.from_arrays(
+                        [langs.take(pa.array(words.langs[some])), pa.array(phrases, pa.binary()).cast(pa.string()),
+                         pa.array(np.full(len(some), size, np.int32)), pa.array(counts[begin:begin + AT_ONCE])],
+                        ["lang", "phrase", "words", "count"])
 
     counted = rows.mapInArrow(count, "lang string, phrase string, words int, count long")
     return counted.groupBy("lang", "phrase", "words").agg(F.sum("count").alias("count")).where(
