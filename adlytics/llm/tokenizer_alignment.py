@@ -35,7 +35,7 @@ BLOCK_BYTES = 1 << 20
 #: Ends sought one after the other; as many such rows as a block has are sought side by side.
 ROW = 64
 #: Pairs of ids a worker gathers before it counts them.
-PAIRS_HELD = 1 << 22
+PAIRS_HELD = 1 << 20
 #: Files of the table of pairs. Its size is bounded by the vocabularies.
 SHARDS = 64
 #: How the byte-level vocabulary splits texts before merging: words, numbers, symbols, white space.
@@ -139,9 +139,13 @@ class _Sizes:
     a: np.ndarray
     b: np.ndarray
 
+    def kinds(self) -> list[type]:
+        """The number types that hold the ids."""
+        return [np.uint16 if len(own) <= 1 << 16 else np.uint32 for own in (self.a, self.b)]
+
     def blocks(self, batch: pa.RecordBatch, a: int, b: int) -> Iterator[tuple[int, Block, Block]]:
         """Blocks of a batch whose columns a and b hold token ids as bytes, each with its first row."""
-        lists = [[np.frombuffer(value.as_buffer(), np.uint32) for value in batch.column(i)] for i in (a, b)]
+        lists = [[np.frombuffer(value.as_buffer(), kind) for value in batch.column(i)] for i, kind in zip((a, b), self.kinds())]
         total = np.cumsum([0, *map(len, lists[0])])
         first = 0
         while first < len(batch):
@@ -183,8 +187,8 @@ def _groups_as_text(a: Block, b: Block, common: tuple[np.ndarray, np.ndarray], n
     return [b"".join(listed[begin:end])[:-1] for begin, end in zip(cuts, cuts[1:])]
 
 
-def _tokenized(rows: DataFrame, files: tuple[bytes, bytes]) -> DataFrame:
-    """Token ids of each text as 32-bit numbers; none where the tokens' bytes are not the text's."""
+def _tokenized(rows: DataFrame, files: tuple[bytes, bytes], kinds: list[type]) -> DataFrame:
+    """Token ids of each text as numbers of `kinds`; none where the tokens' bytes are not the text's."""
     shared = rows.sparkSession.sparkContext.broadcast(files)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,10 +201,10 @@ def _tokenized(rows: DataFrame, files: tuple[bytes, bytes]) -> DataFrame:
                 ids = [vocabulary.encode(text) if text else [] for vocabulary in both]
                 if any(b"".join(map(vocabulary.pieces.__getitem__, own)) != content for vocabulary, own in zip(both, ids)):
                     ids = [], []
-                for column, own in zip(tokens, ids):
-                    column.append(np.array(own, np.uint32).tobytes())
+                for column, own, kind in zip(tokens, ids, kinds):
+                    column.append(np.array(own, kind).tobytes())
                 held += len(content)
-                if held >= 8 * BLOCK_BYTES or place == len(batch):
+                if held >= 2 * BLOCK_BYTES or place == len(batch):
                     yield pa.RecordBatch.from_arrays(
                         [batch.column(0).slice(begin, place - begin), *(pa.array(column, pa.binary()) for column in tokens)],
                         ["kept", "a", "b"])
@@ -291,7 +295,7 @@ def align_tokenizers(docs: DataFrame, byte_level: str, pieces: str, text: str =
     sizes = _Sizes(*lengths)
     n_a, n_b = len(sizes.a), len(sizes.b)
     rows = docs.select(F.struct(*keep).alias("kept"), F.col(text).alias("text"))
-    tokens = stored(_tokenized(rows, files), "token-ids")
+    tokens = stored(_tokenized(rows, files, sizes.kinds()), "token-ids")
     folder = _store_pair_counts(tokens, sizes)
     names = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 
