@@ -82,7 +82,9 @@ def _passages(batches: Iterator[pa.RecordBatch], words_held: int) -> Iterator[tu
 
     def gathered() -> tuple[Passage, np.ndarray]:
         salts = [int.from_bytes(hashlib.blake2b(lang.encode(), digest_size=8).digest()) for lang in names]
-        return Passage(*(np.concatenate(column) for column in zip(*held)), list(names)), np.array(salts, np.uint64)
+        passage = Passage(*(np.concatenate(column) for column in zip(*held)), list(names))
+        held.clear()
+        return passage, np.array(salts, np.uint64)
 
     for batch in batches:
         langs = np.array([names.setdefault(lang, len(names)) for lang in batch.column(0).to_pylist()], np.int32)
@@ -95,7 +97,7 @@ def _passages(batches: Iterator[pa.RecordBatch], words_held: int) -> Iterator[tu
             n_pieces += len(words.data) + len(own)
             if n_words >= words_held:
                 yield gathered()
-                held, n_words, n_bytes = [], 0, 0
+                n_words = n_bytes = 0
     if held:
         yield gathered()
 
