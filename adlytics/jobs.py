@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from adlytics import schemas
+from adlytics.functions.events import PRODUCT_CLICK
 from adlytics.plans import (
     attribution, billing, build, dimensions, incremental, journeys, quality, reports, staging, views,
 )
 from adlytics.session import configure, table_location
-from adlytics.sources import event_lines, landing, store, tables
+from adlytics.sources import event_lines, event_slices, landing, store, tables
 from adlytics.streaming import events as streams
 
 
@@ -78,6 +79,26 @@ def land_new_event_files(spark: SparkSession, root: str) -> DataFrame:
     return landing.land_new(spark, i.path("ad_events"), i.location("raw_events_incremental", "ad_events"))
 
 
+def _sliced_events(i: Inputs) -> str:
+    """Store all events by type and day; return the table's folder."""
+    table = i.location("events_by_day", "ad_events")
+    event_slices.store_events(i.events(), table)
+    return table
+
+
+def store_events_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """All events stored by type and day: one row for each slice."""
+    stored = event_slices.list_slices(spark, _sliced_events(Inputs(spark, root)))
+    return stored.select("event_type", "event_day", "rows", "first_event_at", "last_event_at")
+
+
+def top_clicked_products_from_slices(spark: SparkSession, root: str) -> DataFrame:
+    """The final week's most-clicked products, read from its seven stored days of clicks."""
+    i = Inputs(spark, root)
+    week = event_slices.read_final_days(spark, _sliced_events(i), PRODUCT_CLICK)
+    return reports.top_clicked_products_final_week(staging.clicks(week), i.products())
+
+
 def pack_event_documents(spark: SparkSession, root: str) -> DataFrame:
     """One JSON document per raw event row, NULL fields kept."""
     i = Inputs(spark, root)
