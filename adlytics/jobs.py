@@ -11,6 +11,7 @@ rows; the others return the lazily planned result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from adlytics import schemas
@@ -19,7 +20,7 @@ from adlytics.plans import (
     attribution, billing, build, dimensions, incremental, journeys, quality, reports, staging, views,
 )
 from adlytics.session import configure, table_location
-from adlytics.sources import event_lines, event_slices, landing, store, tables
+from adlytics.sources import deliveries, event_lines, event_slices, landing, store, tables
 from adlytics.streaming import events as streams
 
 
@@ -79,6 +80,15 @@ def land_new_event_files(spark: SparkSession, root: str) -> DataFrame:
     return landing.land_new(spark, i.path("ad_events"), i.location("raw_events_incremental", "ad_events"))
 
 
+def load_event_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Events of all readable files that publishers delivered, as landed events with their file."""
+    i = Inputs(spark, root)
+    files = i.spark.read.parquet(i.path("event_files")).select("file_name", F.unbase64("content").alias("content"))
+    events = deliveries.load_deliveries(files, i.location("delivered_events", "event_files"))
+    return landing.to_raw(events.withColumnRenamed("file_name", "source_file_name")).select(
+        F.col("source_file_name").alias("file_name"), *landing.RAW_COLUMNS)
+
+
 def _sliced_events(i: Inputs) -> str:
     """Store all events by type and day; return the table's folder."""
     table = i.location("events_by_day", "ad_events")
