@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from adlytics import schemas
 from adlytics.functions.events import PRODUCT_CLICK
 from adlytics.plans import (
-    attribution, billing, build, dimensions, incremental, journeys, quality, reports, staging, views,
+    attribution, billing, build, dimensions, incremental, journeys, quality, reports, rolling_reach, staging, views,
 )
 from adlytics.session import configure, table_location
 from adlytics.sources import deliveries, event_lines, event_slices, landing, store, tables
@@ -285,6 +285,13 @@ def daily_reach_by_brand(spark: SparkSession, root: str) -> DataFrame:
     return _stored(reports.daily_reach_by_brand(shown), i, "daily_reach_by_brand", "ad_events")
 
 
+def rolling_reach_by_brand(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated devices reached by each brand in the 7 and 28 days up to each day."""
+    i = Inputs(spark, root)
+    summaries = rolling_reach.store_daily_devices(_devices(i), i.location("daily_devices", "ad_events"))
+    return rolling_reach.rolling_reach(summaries)
+
+
 def deduplicate_events(spark: SparkSession, root: str) -> DataFrame:
     """Distinct events and how often the collector received each."""
     i = Inputs(spark, root)
