@@ -179,10 +179,10 @@ def file_statuses(spark: SparkSession, paths: list[str], whole: list[str],
     and the landed rows tagged with their file."""
     counts = {r[_FILE]: r["rows"] for r in
               landed.groupBy(_FILE).agg(F.count(F.lit(1)).alias("rows")).collect()}
-    rows = []
+    rows, readable = [], set(whole)
     for path in paths:
         name = path.rsplit("/", 1)[-1]
-        if path in whole:
+        if path in readable:
             rows.append((name, int(counts.get(name, 0)), "loaded"))
         else:
             rows.append((name, 0, "skipped"))
