@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from adlytics.llm.shared import stored
+from adlytics.llm.shared import discard, stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -23,8 +23,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     while (state := _digest(edges)) != before:
         before = state
         both = edges.select(F.inline(F.array(F.struct("high", "low"), F.struct(F.col("low").alias("high"), F.col("high").alias("low")))))
-        edges = _under_minimum(both, larger=True)
-        edges = stored(_under_minimum(edges, larger=False), "component-links")
+        done, edges = edges, stored(_under_minimum(_under_minimum(both, larger=True), larger=False), "component-links")
+        discard(done)
     nodes = edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
     roots = edges.select("low").distinct().select(F.col("low").alias("node"), F.col("low").alias("component"))
     return nodes.union(roots)

@@ -15,11 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from adlytics.llm.seen_twice import keys_seen_twice
-from adlytics.llm.shared import stored
+from adlytics.llm.shared import stored, text_bytes
 
 MIN_CHARS = 20
 MIN_DOCUMENTS = 3
-FILTER_BITS = 1 << 26
+#: Bytes of text for each bit of the filters; few lines are as short as that.
+BYTES_PER_BIT = 8
 
 
 def _key(line: bytes, min_chars: int) -> bytes | None:
@@ -40,7 +41,7 @@ def _hashes(keys: list[bytes]) -> np.ndarray:
 
 def drop_repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
                         min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS,
-                        filter_bits: int = FILTER_BITS) -> DataFrame:
+                        filter_bits: int | None = None) -> DataFrame:
     """Return `docs` with shortened texts and the columns n_lines and n_dropped.
 
     Texts are split at line feeds. Lines are the same if they are equal without
@@ -51,6 +52,8 @@ def drop_repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_
     A NULL text is one empty line and stays NULL. Rows that share a doc_id are
     one document; rows with a NULL doc_id are one document that keeps nothing
     another document holds. Existing columns n_lines and n_dropped are replaced.
+    The filters grow with the texts unless `filter_bits` sets their size, which
+    affects how many lines are shuffled, not the result.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("binary").alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
@@ -64,7 +67,7 @@ def drop_repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_
                 found = []
         yield _hashes(found)
 
-    suspects = rows.sparkSession.sparkContext.broadcast(keys_seen_twice(rows, hashes_of, filter_bits, 2))
+    suspects = keys_seen_twice(rows, hashes_of, filter_bits or text_bytes(rows) // BYTES_PER_BIT)
 
     def suspected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -73,25 +76,27 @@ def drop_repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_
                 own = list({key for key in _keys(value.as_py(), min_chars) if key})
                 row += [i] * len(own)
                 found += own
-            seen = np.flatnonzero(suspects.value.seen_twice(_hashes(found)))
+            seen = np.flatnonzero(suspects.seen_twice(_hashes(found)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(np.array(row, np.int64)[seen])),
                  pa.array([found[i] for i in seen], pa.binary())], ["doc_id", "line"])
 
     lines = stored(rows.mapInArrow(suspected, f"doc_id {kind}, line binary").distinct(), "suspected-lines")
+    suspects.remove()
     repeated = lines.groupBy("line").agg(F.count("*").alias("n"), F.max("doc_id").alias("keeper"))
     repeated = repeated.where(F.col("n") >= min_documents).select("line", "keeper")
     dropped = (lines.join(repeated, "line").where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
-               .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list("line").alias("_lines")))
+               .groupBy(F.col("doc_id").alias("id")).agg(F.collect_list("line").alias("lines")))
     columns = [name for name in docs.columns if name not in ("n_lines", "n_dropped")]
-    joined = docs.select(*columns).join(dropped, F.col(doc_id).eqNullSafe(F.col("_id")), "left")
-    schema = joined.select(*columns).schema
+    schema = docs.select(*columns).schema
+    whole = docs.select(F.struct(*columns).alias("doc"))
+    joined = whole.join(dropped, F.col("doc")[doc_id].eqNullSafe(F.col("id")), "left").select("doc.*", "lines")
     place = columns.index(text)
 
     def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, n_lines, n_dropped = [], [], []
-            for value, gone in zip(batch.column(place), batch.column(len(columns) + 1)):
+            for value, gone in zip(batch.column(place), batch.column(len(columns))):
                 old = value.as_py()
                 parts = (old or "").split("\n")
                 n_lines.append(len(parts))

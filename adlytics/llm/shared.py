@@ -5,13 +5,16 @@ from __future__ import annotations
 import os
 import uuid
 from urllib.parse import urlparse
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from adlytics.session import ensure_checkpoint_dir
 
 #: Makes Spark delete the shuffle files of a query once it has ended.
 REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Folders that `stored` wrote, by the table that reads them.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def new_shared_folder(spark: SparkSession, purpose: str) -> str:
@@ -44,4 +47,19 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
         rows.write.parquet(path)
     finally:
         spark.conf.set(REMOVE_SHUFFLES, before)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete what `stored` wrote for these tables, once nothing is computed from them any more."""
+    for table in tables:
+        context = table.sparkSession.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path(_folders.pop(table))
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def text_bytes(rows: DataFrame) -> int:
+    """Bytes in the column `text` of all rows."""
+    return rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0

@@ -27,12 +27,15 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from adlytics.llm.components import connected_components
 from adlytics.llm.seen_twice import SeenTwice, keys_seen_twice
-from adlytics.llm.shared import stored
+from adlytics.llm.shared import discard, stored, text_bytes
 from adlytics.llm.words import mix, runs_of_words, words_of
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
-FILTER_BITS = 1 << 28
+#: Bytes of text for each bit of the shingles' filters: some three bits a shingle in ordinary prose.
+BYTES_PER_BIT = 2
+#: Bits for each key under which sets may meet.
+BITS_PER_KEY = 8
 #: Shingles known to be common, kept in the order of sets. A bound on memory: it affects speed, not results.
 COMMON_KEPT = 100_000
 #: Sets of a list that all others in it are compared with first.
@@ -70,14 +73,14 @@ def _spare(size: int, percent: int) -> int:
     return size - -(-percent * size // 100)
 
 
-def _described(docs: DataFrame, twice, percent: int) -> DataFrame:
+def _described(docs: DataFrame, twice: SeenTwice, percent: int) -> DataFrame:
     """For each text its size and node; its shingles if any set may be similar."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done, held, nodes, sizes, alone, sets = 0, 0, [], [], [], []
             for keys in shingle_sets(batch.column(1)):
-                single = int((~twice.value.seen_twice(keys)).sum())
+                single = int((~twice.seen_twice(keys)).sum())
                 folded = np.array([keys.sum(dtype=np.uint64), np.bitwise_xor.reduce(mix(keys ^ np.uint64(len(keys))))])
                 nodes.append(folded.tobytes() if len(keys) else None)
                 sizes.append(len(keys))
@@ -110,7 +113,7 @@ def _common_shingles(sets: DataFrame) -> np.ndarray:
     return top["key"].to_numpy(np.int64)[::-1]
 
 
-def _rarest(sets: DataFrame, twice, common, percent: int, boundary: int, one_in: int = 1) -> DataFrame:
+def _rarest(sets: DataFrame, twice: SeenTwice, common, percent: int, boundary: int, one_in: int = 1) -> DataFrame:
     """Keys under which similar sets meet: (key, node, size, alone, rest).
 
     `rest` is how many shingles of the set follow the key in the common order,
@@ -127,7 +130,7 @@ def _rarest(sets: DataFrame, twice, common, percent: int, boundary: int, one_in:
             row, key, rest, held = [], [], [], 0
             for i, shingles in enumerate(batch.column("shingles")):
                 keys = shingles.values.to_numpy()
-                unique = ~twice.value.seen_twice(keys.view(np.uint64))
+                unique = ~twice.seen_twice(keys.view(np.uint64))
                 rank = np.zeros(len(keys), np.int64)
                 if len(ordered):
                     place = np.minimum(np.searchsorted(ordered, keys), len(ordered) - 1)
@@ -162,6 +165,20 @@ def _rarest(sets: DataFrame, twice, common, percent: int, boundary: int, one_in:
         run, "key long, node binary, size long, alone long, rest long")
 
 
+def _shared_keys(keys: DataFrame) -> DataFrame:
+    """The rows of `keys`, without most of those whose key no other row has."""
+    column = lambda batch: batch.column("key").to_numpy().view(np.uint64)
+    twice = keys_seen_twice(keys.select("key"), lambda batch: iter([mix(column(batch))]), BITS_PER_KEY * keys.count())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(twice.seen_twice(mix(column(batch)))))
+
+    shared = stored(keys.mapInArrow(run, keys.schema), "shared-keys")
+    twice.remove()
+    return shared
+
+
 def _work(keys: DataFrame) -> dict[int, int]:
     """Rows and comparisons that keys lead to, by size in steps of a quarter."""
     step = F.floor(F.log(1.25, F.col("size"))).cast("int")
@@ -170,7 +187,7 @@ def _work(keys: DataFrame) -> dict[int, int]:
             lists.groupBy("step").agg(F.sum(F.expr("n * (n + 1) div 2")).alias("work")).collect()}
 
 
-def _cheapest_boundary(sets: DataFrame, twice, common, percent: int) -> int:
+def _cheapest_boundary(sets: DataFrame, twice: SeenTwice, common, percent: int) -> int:
     """The size up to which pairs of shingles make less work than single ones."""
     singles = _work(_rarest(sets, twice, common, percent, 0))
     most = MOST_PAIRED * 100 // (100 - percent)
@@ -207,10 +224,11 @@ def similar_links(sets: DataFrame, twice: SeenTwice, percent: int) -> DataFrame:
     Every two similar sets end up in one component; not every such pair is a
     link of its own.
     """
-    context = sets.sparkSession.sparkContext
-    shared_twice, common = context.broadcast(twice), context.broadcast(_common_shingles(sets))
-    boundary = _cheapest_boundary(sets, shared_twice, common, percent)
-    keys = stored(_rarest(sets, shared_twice, common, percent, boundary), "similarity-keys")
+    common = sets.sparkSession.sparkContext.broadcast(_common_shingles(sets))
+    boundary = _cheapest_boundary(sets, twice, common, percent)
+    all_keys = stored(_rarest(sets, twice, common, percent, boundary), "similarity-keys")
+    keys = _shared_keys(all_keys)
+    discard(all_keys)
     # The same few sets come first in all lists of a group, so its members meet the same hubs again and again.
     first = [F.min(F.struct(order, "node", "size", "rest").alias("hub")) for order in
              [F.col("alone").alias("order"), *(F.xxhash64("node", F.lit(turn)).alias("order") for turn in range(1, HUBS))]]
@@ -234,22 +252,27 @@ def similar_links(sets: DataFrame, twice: SeenTwice, percent: int) -> DataFrame:
 
 
 def similar_groups(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
-                   percent: int = SIMILAR_PERCENT, filter_bits: int = FILTER_BITS) -> DataFrame:
+                   percent: int = SIMILAR_PERCENT, filter_bits: int | None = None) -> DataFrame:
     """Group texts by similarity: one row (doc_id, n_shingles, component_id) per row.
 
     Texts are linked when their sets of five-word shingles (A-Z lower-cased)
     have a Jaccard similarity of at least `percent`. component_id is the
     smallest doc_id that links reach; NULL ids never are the smallest. Texts
     without words, NULL ones included, are linked with nothing. The result is
-    exact at every size: filters and orders affect speed alone.
+    exact at every size: filters and orders affect speed alone. The filters grow
+    with the texts unless `filter_bits` sets their size.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("binary").alias("text"))
-    twice = keys_seen_twice(rows, lambda batch: shingle_sets(batch.column(1)), filter_bits, 1)
-    described = stored(_described(rows, rows.sparkSession.sparkContext.broadcast(twice), percent), "shingle-sets")
+    twice = keys_seen_twice(rows, lambda batch: shingle_sets(batch.column(1)), filter_bits or text_bytes(rows) // BYTES_PER_BIT)
+    described = stored(_described(rows, twice, percent), "shingle-sets")
     sets = stored(described.where("shingles IS NOT NULL").groupBy("node").agg(
         *(F.first(name).alias(name) for name in ("size", "alone", "shingles"))), "distinct-sets")
+    members = stored(described.select("doc_id", "node", "size"), "set-members")
+    discard(described)
     components = connected_components(similar_links(sets, twice, percent))
-    placed = described.select("doc_id", "node", "size").join(components, "node", "left")
+    discard(sets)
+    twice.remove()
+    placed = members.join(components, "node", "left")
     placed = placed.withColumn("component", F.coalesce("component", "node"))
     smallest = placed.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("smallest"))
     return placed.join(smallest, "component", "left").select(
