@@ -24,7 +24,9 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 def drop_line_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep lines that many documents share in one of them only."""
     shortened = drop_repeated_lines(docs)
-    return shortened.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    if "n_chars" in docs.columns:
+        shortened = shortened.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return shortened.select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -33,10 +35,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
     Ids may be missing or repeated, so each row gets a number of its own, which
     is stored because it could differ if it were computed again.
     """
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    key = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_row")
-    groups = similar_groups(rows.select(key.alias("key"), "text"), doc_id="key")
-    return rows.join(groups.where("component_id = doc_id").select("doc_id._row"), "_row", "left_semi").select(*docs.columns)
+    numbered = docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row"))
+    rows = stored(numbered, "numbered-documents")
+    key = F.struct(F.col("doc.doc_id").isNull().alias("missing"), "doc.doc_id", "row")
+    groups = similar_groups(rows.select(key.alias("key"), "doc.text"), doc_id="key")
+    return rows.join(groups.where("component_id = doc_id").select("doc_id.row"), "row", "left_semi").select("doc.*")
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
