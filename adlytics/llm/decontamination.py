@@ -28,7 +28,9 @@ SIMILAR = 0.5
 #: A score that is enough however long the item is: so many equal words more than changed ones are no chance.
 EXCERPT = 20
 #: Items with fewer words tell nothing: any text may hold them by chance.
-MIN_ITEM_WORDS = 8
+MIN_ITEM_WORDS = 5
+#: Items with fewer words are found only as whole, unchanged copies: parts of them are common phrases.
+MIN_EDITED_WORDS = 8
 #: Items searched for in one pass; more are searched for in several.
 ITEMS_AT_ONCE = 50_000
 FOUND = "item_id long, score double, first_word long, last_word long, passage string"
@@ -53,6 +55,11 @@ def align(item: np.ndarray, words: np.ndarray) -> tuple[int, int, int]:
     return best
 
 
+def enough(item_words: int) -> float:
+    """The score from which on an alignment with an item of so many words counts."""
+    return item_words if item_words < MIN_EDITED_WORDS else min(EXCERPT, SIMILAR * item_words)
+
+
 @dataclass(frozen=True)
 class Seeds:
     """Items' words, and the seeds' sorted keys with where they stand in items."""
@@ -126,7 +133,7 @@ class Seeds:
                     break
                 tried.add((first, last))
                 score, item_end, end = align(wanted, words.keys[first:last])
-                if score < min(EXCERPT, SIMILAR * len(wanted)):
+                if score < enough(len(wanted)):
                     break
                 _, _, size = align(wanted[:item_end][::-1], words.keys[first:first + end][::-1])
                 end += first
@@ -171,8 +178,9 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text"
     """Return one row for each passage of `docs` that resembles a benchmark item:
 
     doc_id, item_id, score (1 for a whole, unchanged copy, less for excerpts),
-    first_word and last_word (counted from 0 in the text), passage. NULL texts and items with
-    fewer than MIN_ITEM_WORDS words or a NULL id match nothing.
+    first_word and last_word (counted from 0 in the text), passage. Items with
+    fewer than MIN_EDITED_WORDS words match only whole, unchanged copies. NULL texts and
+    items with fewer than MIN_ITEM_WORDS words or a NULL id match nothing.
     """
     rows = docs.select(F.col(text).cast("binary").alias("text"), F.col(doc_id).alias("doc_id"))
     schema = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, {FOUND}"

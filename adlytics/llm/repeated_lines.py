@@ -90,13 +90,13 @@ def drop_repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_
     columns = [name for name in docs.columns if name not in ("n_lines", "n_dropped")]
     schema = docs.select(*columns).schema
     whole = docs.select(F.struct(*columns).alias("doc"))
-    joined = whole.join(dropped, F.col("doc")[doc_id].eqNullSafe(F.col("id")), "left").select("doc.*", "lines")
+    joined = whole.join(dropped, F.col("doc")[doc_id].eqNullSafe(F.col("id")), "left").select("doc", "lines")
     place = columns.index(text)
 
     def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, n_lines, n_dropped = [], [], []
-            for value, gone in zip(batch.column(place), batch.column(len(columns))):
+            arrays, texts, n_lines, n_dropped = batch.column(0).flatten(), [], [], []
+            for value, gone in zip(arrays[place], batch.column(1)):
                 old = value.as_py()
                 parts = (old or "").split("\n")
                 n_lines.append(len(parts))
@@ -107,7 +107,6 @@ def drop_repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_
                 else:
                     texts.append(old)
                 n_dropped.append(n_lines[-1] - len(parts))
-            arrays = [batch.column(i) for i in range(len(columns))]
             arrays[place] = pa.array(texts, pa.string())
             yield pa.RecordBatch.from_arrays([*arrays, pa.array(n_lines, pa.int64()), pa.array(n_dropped, pa.int64())],
                                              [*columns, "n_lines", "n_dropped"])

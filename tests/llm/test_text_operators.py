@@ -20,8 +20,10 @@ from adlytics.llm.packing import cost, pack, pack_texts
 from adlytics.llm.perspectives import rotate_perspectives
 from adlytics.llm.repeated_lines import drop_repeated_lines
 from adlytics.llm.rule_cascade import RULES, apply_rules
+from adlytics.llm.seen_twice import keys_seen_twice
 from adlytics.llm.similarity_join import similar_groups
 from adlytics.llm.url_templates import HostRule, judge_urls
+from adlytics.llm.words import mix
 
 DOCS = "doc_id long, text string, n_lines string"
 
@@ -80,6 +82,26 @@ def test_one_document_of_each_group_is_kept_whatever_the_ids(spark):
     assert Counter(map(tuple, kept)) == Counter([(None, one), (5, two), (None, three), (7, ""), (7, None)])
 
 
+def test_stages_keep_columns_named_like_their_own(spark):
+    line = "This line stands in many documents"
+    texts = [f"{line}\n{' '.join(prose(i // 2, 30))}" for i in range(6)]
+    own = "_id string, _lines string, _row string, row string, doc string, id string, lines string"
+    docs = spark.createDataFrame([(i, text, *"abcdefg") for i, text in enumerate([*texts, None])], f"doc_id long, text string, {own}")
+    shortened = corpus_pipeline.drop_line_repeats(spark, docs, "")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, shortened, "")
+    assert kept.columns == docs.columns
+    assert {tuple(row) for row in kept.collect()} == {
+        (i, text, *"abcdefg") for i, text in [(0, " ".join(prose(0, 30))), (2, " ".join(prose(1, 30))), (4, " ".join(prose(2, 30))), (6, None)]}
+
+
+def test_filters_tell_single_keys_apart_in_a_large_corpus(spark):
+    single, double = mix(np.arange(100_000)), mix(np.arange(100_000, 130_000))
+    rows = spark.range(0, 130_000, numPartitions=5).union(spark.range(100_000, 130_000, numPartitions=2))
+    twice = keys_seen_twice(rows, lambda batch: iter([mix(batch.column(0).to_numpy())]), 8 * 160_000)
+    assert twice.seen_twice(double).all()
+    assert twice.seen_twice(single).mean() < 0.15
+
+
 def test_repeated_lines_stay_in_the_last_document(spark):
     line = "This line stands in many documents"
     texts = [f"{line}\nkept one\r", f"  {line.upper()}\t\n{line}", f"a\n{line}", None, "", "short\nshort", "short", "short"]
@@ -145,6 +167,15 @@ def test_edited_benchmark_passages_are_found(spark):
     assert sorted(row.doc_id for row in drop_contaminated(frame(spark, texts), items).collect()) == [1, 3, 4, 5]
 
 
+def test_short_benchmark_items_are_found_whole(spark):
+    item = prose(8, 7)
+    benchmark = spark.createDataFrame([(1, " ".join(item)), (2, "yes or no")], "item_id long, text string")
+    around = " ".join(prose(9, 40))
+    texts = [f"{around} {' '.join(item).upper()} {around}", f"{around} {' '.join(item[:6])} {around}", f"{around} yes or no", None]
+    found = benchmark_passages(frame(spark, texts), benchmark).collect()
+    assert [(row.doc_id, row.item_id, row.score, row.first_word, row.last_word) for row in found] == [(0, 1, 1.0, 40, 46)]
+
+
 def test_excerpts_of_long_benchmark_items_are_found(spark):
     item, around = prose(5, 300), prose(6, 60)
     items = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
