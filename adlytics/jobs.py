@@ -17,7 +17,8 @@ from pyspark.sql.types import StructType
 from adlytics import schemas
 from adlytics.functions.events import PRODUCT_CLICK
 from adlytics.plans import (
-    attribution, billing, build, dimensions, incremental, journeys, quality, reports, rolling_reach, staging, views,
+    attribution, billing, build, cleaning, dimensions, incremental, journeys, quality, reports, rolling_reach, staging, views,
+    visits,
 )
 from adlytics.session import configure, table_location
 from adlytics.sources import deliveries, event_lines, event_slices, landing, store, tables
@@ -356,6 +357,20 @@ def bill_campaigns(spark: SparkSession, root: str) -> DataFrame:
     return _stored(report, i, "campaign_bills", "ad_events", "campaign_versions")
 
 
+def frequency_by_campaign(spark: SparkSession, root: str) -> DataFrame:
+    """Devices per number of times they saw a campaign version's brand."""
+    i = Inputs(spark, root)
+    keys = staging.impression_keys(i.events(), ("brand_id",), ("did", "eid"))
+    report = attribution.frequency_by_campaign(keys, i.campaigns())
+    return _stored(report, i, "frequency_by_campaign", "ad_events", "campaign_versions")
+
+
+def group_events_into_visits(spark: SparkSession, root: str) -> DataFrame:
+    """Each device's events grouped into visits."""
+    i = Inputs(spark, root)
+    return _stored(visits.group_into_visits(i.events()), i, "visits", "ad_events")
+
+
 def publish_reports(spark: SparkSession, root: str) -> DataFrame:
     """Store the five main reports, name them for SQL and list their sizes."""
     return views.publish_reports({
@@ -367,6 +382,27 @@ def publish_reports(spark: SparkSession, root: str) -> DataFrame:
     })
 
 
+# --- clean dimensions -----------------------------------------------------------------
+
+def _cleaned(checked: DataFrame, i: Inputs, name: str, source: str) -> DataFrame:
+    """Store the rows that pass and, in a quarantine table, those that do not."""
+    checked = _stored(checked, i, f"checked_{name}", source, "brands")
+    store.publish(cleaning.set_aside(checked), i.location(f"{name}_quarantine", source, "brands"))
+    return _stored(cleaning.passing(checked), i, f"clean_{name}", source, "brands")
+
+
+def clean_product_catalogue(spark: SparkSession, root: str) -> DataFrame:
+    """Catalogue rows that pass every product check."""
+    i = Inputs(spark, root)
+    return _cleaned(cleaning.check_products(i.products(), i.brands()), i, "products", "products")
+
+
+def clean_campaign_history(spark: SparkSession, root: str) -> DataFrame:
+    """Campaign versions that pass every error-level check."""
+    i = Inputs(spark, root)
+    return _cleaned(cleaning.check_campaigns(i.campaigns(), i.brands()), i, "campaigns", "campaign_versions")
+
+
 # --- incremental maintenance --------------------------------------------------------
 
 def merge_tagloads_incremental(spark: SparkSession, root: str) -> DataFrame:

@@ -66,6 +66,14 @@ def orphans(child: DataFrame, key: str, parent: DataFrame, parent_key: str,
             .select(*columns))
 
 
+def flag_listed(df: DataFrame, keys: Sequence[str], listed: DataFrame, flag: str) -> DataFrame:
+    """Add the boolean `flag`: whether a row's keys are among those `listed`; NULL equals NULL."""
+    found = listed.select(*(F.col(key).alias(f"_listed_{key}") for key in keys), F.lit(True).alias(flag)).distinct()
+    same = [F.col(key).eqNullSafe(F.col(f"_listed_{key}")) for key in keys]
+    return (df.join(found, same, "left").drop(*(f"_listed_{key}" for key in keys))
+            .withColumn(flag, F.coalesce(flag, F.lit(False))))
+
+
 def disallowed_values(df: DataFrame, column: str, allowed: Sequence[str]) -> DataFrame:
     """One row per distinct non-NULL value outside `allowed`, with its count."""
     bad = df.where(F.col(column).isNotNull() & ~F.col(column).isin(list(allowed)))

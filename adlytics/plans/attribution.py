@@ -10,10 +10,10 @@ the measure can see and hot brands fan out over far fewer rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adlytics.operators.joins import interval_join
+from adlytics.operators.joins import interval_join, interval_join_by_period
 from adlytics.operators.ranking import top_k_per_group
 
 _DAY = "event_day"
@@ -77,3 +77,21 @@ def reach_by_campaign_version(impressions: DataFrame, campaigns: DataFrame) -> D
     matched = _match(keys, campaigns)
     return (matched.groupBy("campaign_id", "valid_from")
             .agg(F.count_distinct("did").alias("reach")))
+
+
+def frequency_by_campaign(impressions: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """How many devices saw a campaign version's brand exactly, and at least, so many times.
+
+    An exposure is one impression event of a device, however many products it
+    showed and however often it was sent. Devices are counted per number of
+    exposures before they are ordered, so the window sees one row per number.
+    """
+    shown = _with_day(impressions).select("brand_id", _DAY, "did", "eid").dropna()
+    versions = campaigns.select(F.col("id").alias("campaign_id"), "brand_id", "valid_from", "valid_to")
+    matched = interval_join_by_period(shown, versions, "brand_id", _DAY, "valid_from", "valid_to")
+    version = ["campaign_id", "valid_from"]
+    exposures = (matched.select(*version, "did", "eid").distinct()
+                 .groupBy(*version, "did").agg(F.count(F.lit(1)).alias("exposures")))
+    devices = exposures.groupBy(*version, "exposures").agg(F.count(F.lit(1)).alias("devices"))
+    most_first = Window.partitionBy(*version).orderBy(F.desc("exposures"))
+    return devices.withColumn("devices_or_more", F.sum("devices").over(most_first))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adlytics.operators import checks as C
@@ -116,13 +116,17 @@ def campaign_accepted_values(campaigns: DataFrame) -> DataFrame:
     return C.disallowed_values(campaigns, "product_type", BILLING_MODELS)
 
 
-def campaign_rate_ranges(campaigns: DataFrame) -> DataFrame:
-    rules = [
+def bad_rates() -> list[tuple[str, Column]]:
+    """Each rate column with the condition under which its value is out of range."""
+    return [
         ("cpc_rate", F.coalesce(F.col("cpc_rate") <= 0, F.lit(False))),
         ("cpm_rate", F.coalesce(F.col("cpm_rate") <= 0, F.lit(False))),
         ("cpa_percentage", F.coalesce(~F.col("cpa_percentage").between(0, 1), F.lit(False))),
     ]
-    return C.column_violations(campaigns, ["id", "valid_from"], rules, "double")
+
+
+def campaign_rate_ranges(campaigns: DataFrame) -> DataFrame:
+    return C.column_violations(campaigns, ["id", "valid_from"], bad_rates(), "double")
 
 
 def campaign_blank_text(campaigns: DataFrame) -> DataFrame:
@@ -162,8 +166,8 @@ def campaign_history_contiguous(campaigns: DataFrame) -> DataFrame:
     return prev.where(F.col("prev_valid_to").isNotNull() & (gap != 1))
 
 
-def rate_consistency(campaigns: DataFrame) -> DataFrame:
-    """Versions whose filled rate columns do not match their billing model."""
+def inconsistent_rates() -> Column:
+    """Whether a version's filled rate columns do not match its billing model."""
     bad = F.lit(False)
     for model, own in RATE_OF_MODEL.items():
         wrong = F.col(own).isNull()
@@ -171,8 +175,11 @@ def rate_consistency(campaigns: DataFrame) -> DataFrame:
             if other != own:
                 wrong = wrong | F.col(other).isNotNull()
         bad = bad | ((F.col("product_type") == model) & wrong)
-    return campaigns.where(F.coalesce(bad, F.lit(False))).select(
-        "id", "product_type", *RATE_COLUMNS)
+    return F.coalesce(bad, F.lit(False))
+
+
+def rate_consistency(campaigns: DataFrame) -> DataFrame:
+    return campaigns.where(inconsistent_rates()).select("id", "product_type", *RATE_COLUMNS)
 
 
 def seed_column_types(spark: SparkSession, products: DataFrame,
