@@ -82,6 +82,8 @@ def _mark_done(spark: SparkSession, table: str, batch: str, rows: int) -> None:
 
 LOAD_DAY = "load_day"
 NO_LOAD_TIME = "none"
+#: Folders of the index of pvids. More of them let a small batch read less, and give larger ones more files.
+PVID_BUCKETS = 64
 
 
 def load_day(ts: Column) -> Column:
@@ -101,30 +103,55 @@ def first_tagloads(events: DataFrame) -> DataFrame:
     return picked.select(*schemas.TAGLOADS_COLUMNS)
 
 
-def upsert_tagloads(spark: SparkSession, events: DataFrame, table: str) -> None:
+def _days_listed(spark: SparkSession, new: DataFrame, table: str, buckets: int) -> set[str]:
+    """Days under which the index lists pvids of `new`; then list their new days too.
+
+    The index holds (pvid, load_day) in folders by the pvid's hash, and only the
+    folders of the batch's own pvids are read. Entries are only ever added, and
+    before the fact changes, so a stop in between leaves some days listed in vain
+    but none missing. A fact stored without an index gets one first.
+    """
+    index = f"{table}/days-by-pvid-{buckets}"
+    keyed = lambda rows: rows.select("pvid", load_day(F.col("tagload_at")).alias(LOAD_DAY), F.pmod(
+        F.xxhash64("pvid"), F.lit(buckets)).cast("int").alias("bucket"))
+    add = lambda entries: entries.hint("rebalance", "bucket").write.mode("append").partitionBy("bucket").parquet(index)
+    entries = keyed(new)
+    if not store.path_exists(spark, f"{index}/_SUCCESS"):
+        stored = stored_tagloads(spark, table)
+        add(keyed(stored.unionByName(new.select(*stored.columns))))
+        listed = spark.read.schema(entries.schema).parquet(index)
+        return {row[LOAD_DAY] for row in _in_same_buckets(listed, entries).select(LOAD_DAY).distinct().collect()}
+    listed = _in_same_buckets(spark.read.schema(entries.schema).parquet(index), entries)
+    days = {row[LOAD_DAY] for row in listed.select(LOAD_DAY).distinct().collect()}
+    add(entries.join(listed, ["bucket", "pvid", LOAD_DAY], "left_anti").select("pvid", LOAD_DAY, "bucket"))
+    return days
+
+
+def _in_same_buckets(listed: DataFrame, entries: DataFrame) -> DataFrame:
+    """Index entries of the pvids in `entries`, read from their buckets alone."""
+    touched = [row.bucket for row in entries.select("bucket").distinct().collect()]
+    return listed.where(F.col("bucket").isin(touched)).join(entries.select("bucket", "pvid"), ["bucket", "pvid"], "left_semi")
+
+
+def upsert_tagloads(spark: SparkSession, events: DataFrame, table: str, buckets: int = PVID_BUCKETS) -> None:
     """Merge `events` into the stored page-view fact.
 
     The fact is stored by load day, and a merge rewrites only the days that
-    hold a pvid of the batch or receive one of its rows: the batch's pvids are
-    looked up against the pvid column of the stored fact (a semi join that
-    reads one column), then the touched days and the batch are reduced to one
-    earliest row per pvid and written as a new version of just those days.
-    Rerunning a batch yields the same rows. A pvid moved to an earlier day
-    leaves its old day, which is rewritten without it.
+    hold a pvid of the batch or receive one of its rows. An index of pvids in
+    `buckets` folders tells which days those are, so a small batch reads few
+    buckets and never the whole fact. The touched days and the batch are then
+    reduced to one earliest row per pvid and written as a new version of just
+    those days. Rerunning a batch yields the same rows. A pvid moved to an
+    earlier day leaves its old day, which is rewritten without it.
     """
     new = first_tagloads(events).withColumn(LOAD_DAY, load_day(F.col("tagload_at")))
     new = new.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        stored = store.partition_folders(spark, table, LOAD_DAY)
         touched = {r[LOAD_DAY] for r in new.select(LOAD_DAY).distinct().collect()}
-        if stored:
-            held = store.read_partitions(spark, list(stored.values()), _TAGLOADS_SCHEMA)
-            hit = (held.select("pvid", "tagload_at")
-                   .join(new.select("pvid"), "pvid", "left_semi")
-                   .select(load_day(F.col("tagload_at")).alias(LOAD_DAY)).distinct())
-            touched |= {r[LOAD_DAY] for r in hit.collect()}
         if not touched:
             return
+        touched |= _days_listed(spark, new, table, buckets)
+        stored = store.partition_folders(spark, table, LOAD_DAY)
         old = store.read_partitions(
             spark, [stored[d] for d in sorted(touched) if d in stored], _TAGLOADS_SCHEMA)
         rows = old.select("pvid", F.col("tagload_at").alias("_t"), *_CARRY).unionByName(
