@@ -81,16 +81,65 @@ def stream_fact(spark: SparkSession, folder: str, build, table: str,
 
 # --- upserted page views and batch-sliced state ----------------------------------
 
-def _slice_path(table: str, name: str, batch_id: int) -> str:
-    return f"{table}/state/{name}/batch={batch_id}"
+#: So many slices of state in a row are merged into one, and so many merged ones again.
+SLICES_MERGED = 10
+
+
+def _slice_path(table: str, name: str, first: int, batches: int = 1) -> str:
+    """Folder of the state of `batches` batches from `first` on."""
+    of_several = f"of={batches}/" if batches > 1 else ""
+    return f"{table}/state/{name}/{of_several}batch={first}"
+
+
+def slices_in_force(spark: SparkSession, table: str, name: str) -> list[str]:
+    """Folders that together hold the state of every batch once, merged ones first choice.
+
+    Their number grows with the logarithm of the number of batches.
+    """
+    tiers, batches = [], 1
+    while names := store.list_names(spark, _slice_path(table, name, 0, batches).rpartition("/")[0]):
+        tiers.insert(0, (batches, {int(n[6:]) for n in names if n.startswith("batch=")}))
+        batches *= SLICES_MERGED
+    chosen, place = [], 0
+    for first in sorted(tiers[-1][1]) if tiers else []:
+        for batches, firsts in tiers if first >= place else []:
+            path = _slice_path(table, name, first, batches)
+            if first in firsts and store.path_exists(spark, f"{path}/_SUCCESS"):
+                chosen.append(path)
+                place = first + batches
+                break
+    return chosen
 
 
 def _slices(spark: SparkSession, table: str, name: str) -> DataFrame | None:
-    folder = f"{table}/state/{name}"
-    done = store.committed_runs(spark, folder, prefix="batch=")
-    if not done:
-        return None
-    return spark.read.parquet(*[f"{folder}/batch={b}" for b in done])
+    chosen = slices_in_force(spark, table, name)
+    return spark.read.parquet(*chosen) if chosen else None
+
+
+def store_slice(state: DataFrame, table: str, name: str, batch_id: int) -> None:
+    """Store a batch's partial state; merge the last slices whenever a row of them is full.
+
+    A replayed batch writes the same slices again.
+    """
+    spark = state.sparkSession
+    state.write.mode("overwrite").parquet(_slice_path(table, name, batch_id))
+    batches = SLICES_MERGED
+    while (batch_id + 1) % batches == 0:
+        first, step = batch_id + 1 - batches, batches // SLICES_MERGED
+        parts = [_slice_path(table, name, start, step) for start in range(first, batch_id + 1, step)]
+        parts = [part for part in parts if store.path_exists(spark, f"{part}/_SUCCESS")]
+        if len(parts) == SLICES_MERGED:
+            merged = _merged(spark.read.schema(state.schema).parquet(*parts), TOTALS[name])
+            merged.write.mode("overwrite").parquet(_slice_path(table, name, first, batches))
+        batches *= SLICES_MERGED
+
+
+def _merged(state: DataFrame, total: str | None) -> DataFrame:
+    """Rows with equal keys as one, their `total` added up."""
+    if total is None:
+        return state.distinct()
+    keys = [column for column in state.columns if column != total]
+    return state.groupBy(*keys).agg(F.sum(total).cast("long").alias(total)).select(*state.columns)
 
 
 # Per-batch partial state: name -> builder from a batch of raw events.
@@ -120,6 +169,10 @@ PARTIALS = {
 }
 
 
+# The column of each state that adds up over batches; the devices are a set.
+TOTALS = {"mount_counts": "mounts", "daily_clicks": "clicks", "devices": None, "click_id_counts": "c"}
+
+
 def maintain_state(spark: SparkSession, folder: str, table: str,
                    partials: tuple[str, ...] = (), tagloads: bool = False,
                    publish: Callable[[], DataFrame] | None = None) -> None:
@@ -130,8 +183,7 @@ def maintain_state(spark: SparkSession, folder: str, table: str,
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         for name in partials:
-            PARTIALS[name](batch).write.mode("overwrite").parquet(
-                _slice_path(table, name, batch_id))
+            store_slice(PARTIALS[name](batch), table, name, batch_id)
         if tagloads:
             # Merging is idempotent, so a replayed batch may merge again.
             incremental.upsert_tagloads(spark, batch, f"{table}/tagloads")
