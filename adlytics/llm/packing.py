@@ -80,12 +80,14 @@ def pack_texts(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", leng
     """
     top = max(lengths)
     words = F.size(F.filter(F.split(F.coalesce(text, F.lit("")), r"[ \t\n\x0B\f\r]+"), lambda word: word != ""))
-    sized = stored(docs.select(F.col(doc_id).alias("doc_id"), (words + 1).cast("long").alias("size")), "text-sizes")
-    pieces = sized.select("doc_id", "size", F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(top))).alias("first_token"))
-    pieces = pieces.select("doc_id", "first_token", F.least(F.lit(top), F.col("size") - F.col("first_token")).alias("n_tokens"))
+    sized = stored(docs.select(F.col(doc_id).alias("doc_id"), (words + 1).cast("long").alias("size"),
+                               F.monotonically_increasing_id().alias("row")), "text-sizes")
+    pieces = sized.select("doc_id", "row", "size", F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(top))).alias("first_token"))
     total = sized.agg(F.coalesce(F.sum(F.ceil(F.col("size") / top)), F.lit(0))).first()[0]
     packs = max(1, -(-total // pieces_in_pack))
-    dealt = pieces.withColumn("pack", F.pmod(F.xxhash64("doc_id", "first_token", "n_tokens"), F.lit(packs)))
+    # Dealt by the stored number of the row, so that equal rows and rows without an id spread as well.
+    dealt = pieces.select("doc_id", "first_token", F.least(F.lit(top), F.col("size") - F.col("first_token")).alias("n_tokens"),
+                          F.pmod(F.xxhash64("row", "first_token"), F.lit(packs)).alias("pack"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         whole = pa.Table.from_batches(batches).combine_chunks().sort_by([("doc_id", "ascending"), ("first_token", "ascending")])

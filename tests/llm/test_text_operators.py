@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from adlytics.llm import similarity_join
@@ -260,3 +261,9 @@ def test_deep_sections_have_verdicts_of_their_own(spark):
                                  lambda docs: grade_texts(docs, train_quality_model(docs, docs.selectExpr("doc_id", "1 AS grade"), 3))])
 def test_empty_tables_give_empty_results(spark, job):
     assert job(frame(spark, [])).count() == 0
+
+
+def test_equal_rows_spread_over_packs(spark):
+    docs = spark.range(4000).select(F.lit(None).cast("long").alias("doc_id"), F.lit("one two three").alias("text"))
+    packs = pack_texts(docs, pieces_in_pack=500).groupBy("pack").count().collect()
+    assert len(packs) == 8 and max(row["count"] for row in packs) < 700
