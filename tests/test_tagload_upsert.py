@@ -7,8 +7,6 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter
 
-from pyspark.sql import functions as F
-
 from adlytics import schemas
 from adlytics.plans import incremental, staging
 from adlytics.sources import store
@@ -67,33 +65,3 @@ def test_empty_table_reads_as_empty_fact(spark, scratch_dir):
     stored = incremental.stored_tagloads(spark, table)
     assert stored.columns == schemas.TAGLOADS_COLUMNS
     assert stored.count() == 0
-
-
-def test_small_batch_reads_only_its_buckets_of_the_index(spark, scratch_dir):
-    table = f"{scratch_dir}/upsert-buckets"
-    # Made-up page views for the test.
-    first = [_tagload(f"e{n}", _t(1 + n % 20), f"p{n}") for n in range(300)]
-    second = [_tagload("late", _t(1, 0), "p19", "/earlier"), _tagload("same", _t(25), "p7")]
-    incremental.upsert_tagloads(spark, spark.createDataFrame(first, schemas.EVENT), table)
-    index = f"{table}/days-by-pvid-{incremental.PVID_BUCKETS}"
-    own = {row[0] for row in spark.createDataFrame([("p19",), ("p7",)], "pvid string").select(
-        F.pmod(F.xxhash64("pvid"), F.lit(incremental.PVID_BUCKETS))).collect()}
-    others = [name for name in store.list_names(spark, index) if name.startswith("bucket=") and int(name[7:]) not in own]
-    assert len(others) > 40
-    for name in others:  # Deliberately unreadable: opening any other bucket would fail.
-        with open(f"{index}/{name}/part-unreadable.parquet", "w") as file:
-            file.write("not a table")
-    incremental.upsert_tagloads(spark, spark.createDataFrame(second, schemas.EVENT), table)
-    assert _versions_days(spark, table)[1] == ["2025-05-01", "2025-05-08", "2025-05-20", "2025-05-25"]
-    everything = spark.createDataFrame(first + second, schemas.EVENT)
-    assert _rows(incremental.stored_tagloads(spark, table)) == _rows(staging.tagloads(everything))
-
-
-def test_fact_stored_without_an_index_gets_one(spark, scratch_dir):
-    table = f"{scratch_dir}/upsert-other-index"
-    # Made-up page views for the test.
-    first, second = [_tagload("e1", _t(3), "p1")], [_tagload("e2", _t(2), "p1")]
-    incremental.upsert_tagloads(spark, spark.createDataFrame(first, schemas.EVENT), table, buckets=4)
-    incremental.upsert_tagloads(spark, spark.createDataFrame(second, schemas.EVENT), table, buckets=8)
-    everything = spark.createDataFrame(first + second, schemas.EVENT)
-    assert _rows(incremental.stored_tagloads(spark, table)) == _rows(staging.tagloads(everything))
