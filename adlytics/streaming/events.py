@@ -169,6 +169,17 @@ PARTIALS = {
 }
 
 
+# The event fields that each state, and the page-view fact, is made of.
+_TIME = ("event_created_at", "event_context.ingested_at")
+FIELDS = {
+    "mount_counts": ("event_data.mounts.mount_index", "event_context.domain"),
+    "daily_clicks": (*_TIME, *(f"event_data.{c}" for c in ("brand_id", "product_id", "product_name"))),
+    "devices": ("event_data.products.brand_id", "event_context.did"),
+    "click_id_counts": ("event_data.click_id",),
+}
+TAGLOAD_FIELDS = (*_TIME, "event_context.pvid", *(f"event_context.{c}" for c in staging.TAGLOAD_CARRY))
+
+
 # The column of each state that adds up over batches; the devices are a set.
 TOTALS = {"mount_counts": "mounts", "daily_clicks": "clicks", "devices": None, "click_id_counts": "c"}
 
@@ -178,20 +189,24 @@ def maintain_state(spark: SparkSession, folder: str, table: str,
                    publish: Callable[[], DataFrame] | None = None) -> None:
     """Keep the page-view fact (if asked) and per-batch partial states
     current under `table` as the events folder grows. `publish` renews the
-    report that rests on them after each batch; a replayed batch renews it again."""
+    report that rests on them after each batch; a replayed batch renews it again.
+
+    Only the fields in use are streamed. A batch is not cached: cached events take
+    many times the room of their files, and reading these few fields again is cheap.
+    """
+    fields = {"event_name", *(TAGLOAD_FIELDS if tagloads else ()),
+              *(field for name in partials for field in FIELDS[name])}
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         for name in partials:
             store_slice(PARTIALS[name](batch), table, name, batch_id)
         if tagloads:
             # Merging is idempotent, so a replayed batch may merge again.
             incremental.upsert_tagloads(spark, batch, f"{table}/tagloads")
-        batch.unpersist()
         if publish:
             publish()
 
-    writer = (event_stream(spark, folder).writeStream
+    writer = (staging.only_fields(event_stream(spark, folder), fields).writeStream
               .option("checkpointLocation", f"{table}/_checkpoint")
               .foreachBatch(each_batch))
     run_available(writer)
