@@ -84,6 +84,7 @@ def test_only_the_named_fields_are_kept_and_read(spark, scratch_dir):
     streams.stream_fill_rate,
     streams.stream_tagloads,
     streams.stream_top_articles,
+    lambda *places: streams.stream_top_clicked(*places, None),
 ])
 def test_streamed_events_are_not_cached_whole(spark, scratch_dir, monkeypatch, report):
     cached, kind = [], type(spark.range(0))
