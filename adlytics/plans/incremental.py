merge_tagloads_incremental: merge all pending days in one upsert

Symptom: A load of many days ran one merge per day, and each merge looked through the whole stored page-view fact again.
Evidence: 102,665 events of 59 days took 59 merges, 421 exchanges and 1,148,477 rows read, though the events themselves were read only twice.
Fix: Upsert the page views of all days that are not merged yet together; the earliest event per page view is the same however the events are divided.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2266 -> 650 s, shuffle 4.46 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 6.26 -> 1.31 GB, longest task 5 -> 9 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 4460 -> 1491 s, shuffle 26.69 -> 6.78 GB, spill 0.00 -> 0.00 GB, read 35.14 -> 7.89 GB, longest task 10 -> 17 s, peak JVM execution memory of a task 537 -> 470 MB; with hot keys, at 1 GB of input CPU 2445 -> 535 s, shuffle 4.46 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 6.26 -> 1.32 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -7,11 +7,12 @@ committed, so a stopped run resumes at the first batch without a marker, a
 day that has gained rows since it was merged (the current day, or late
 files) is merged again, and a batch run twice changes nothing.
 
-* Page views are upserted: a batch's earliest event per pvid replaces the
+* Page views are upserted: the batches' earliest event per pvid replaces the
   stored row only when it is earlier (a grouped minimum over the stored rows
-  and the batch, which is idempotent). The fact is stored by load day and a
-  batch rewrites only the days it touches. The page views of all days to merge
-  are first stored by batch, so that the events are read once, not once per day.
+  and the batches, which is idempotent and does not depend on how the events
+  are divided). All batches not yet merged are therefore upserted together, so
+  that the stored fact is looked through once, not once per day. The fact is
+  stored by load day and a merge rewrites only the days it touches.
 * Impressions are appended as one replaceable slice per batch: rerunning a
   batch overwrites exactly its own slice.
 """
@@ -176,21 +177,18 @@ def store_by_batch(events: DataFrame, batches: list[str], table: str) -> str:
 
 
 def merge_tagloads_daily(spark: SparkSession, events: DataFrame, table: str) -> DataFrame:
-    """Merge every day's events into the stored page-view fact in day order,
-    resuming after the last merged batch; returns the stored fact."""
+    """Merge every day's events that are not yet merged into the stored
+    page-view fact; returns the stored fact."""
     pending = [(batch, rows) for batch, rows in ingest_batches(events)
                if not _done(spark, table, batch, rows)]
     if pending:
         incoming = store_by_batch(events, [batch for batch, _ in pending], f"{table}/_incoming")
         try:
-            filled = set(store.list_names(spark, incoming))
-            for batch, rows in pending:
-                if f"{BATCH}={batch}" in filled:
-                    views = store.read_partitions(spark, [f"{incoming}/{BATCH}={batch}"], _TAGLOADS_SCHEMA)
-                    upsert_tagload_rows(spark, views, table)
-                _mark_done(spark, table, batch, rows)
+            upsert_tagload_rows(spark, store.read_partitions(spark, [incoming], _TAGLOADS_SCHEMA), table)
         finally:
             store.remove(spark, incoming)
+        for batch, rows in pending:
+            _mark_done(spark, table, batch, rows)
     return stored_tagloads(spark, table)
 
 

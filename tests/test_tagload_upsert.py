@@ -7,6 +7,8 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter
 
+import pytest
+
 from adlytics import schemas
 from adlytics.plans import incremental, staging
 from adlytics.sources import store
@@ -89,3 +91,54 @@ def test_days_are_found_in_tables_without_a_list_of_them(spark, scratch_dir):
     for number in (1, 2):
         store.write_marker(spark, f"{table}/v={number}/_COMMITTED")
     assert store.partition_folders(spark, table, incremental.LOAD_DAY) == expected
+
+
+def _received(day, *event):
+    """A page view that was received on this day of May, or at an unknown time."""
+    name, time, data, context = _tagload(*event)
+    return name, time, data, (day and _t(day, 12), *context[1:])
+
+
+def test_all_days_not_yet_merged_are_merged_at_once(spark, scratch_dir):
+    table = f"{scratch_dir}/daily-tagloads"
+    # Made-up page views for the test: repeated, without an id, without a time, and not page views.
+    events = [
+        _received(1, "e1", _t(1), "p1"), _received(1, "e1", _t(1), "p1"), _received(1, "e2", _t(1), None),
+        _received(2, "e3", _t(2), "p2", "/later"), _received(3, "e4", _t(1, 3), "p2", "/earlier"),
+        _received(3, "e5", _t(3), "p1", "/later"), _received(None, "e6", None, "p3"),
+        _received(None, "e7", _t(2), "p4"), ("Other", *_received(5, "e8", _t(5), "p5")[1:]),
+    ]
+    for late, versions in (([], 1), ([], 1), ([_received(2, "e9", _t(1), "p4", "/late")], 2)):
+        events += late
+        frame = spark.createDataFrame(events, schemas.EVENT)
+        merged = incremental.merge_tagloads_daily(spark, frame, table)
+        assert _rows(merged) == _rows(staging.tagloads(frame))
+        assert len(store.committed_versions(spark, table)) == versions
+
+
+def test_days_without_page_views_merge_to_an_empty_fact(spark, scratch_dir):
+    table = f"{scratch_dir}/daily-none"
+    others = [("Other", *_received(day, "e1", _t(1), "p1")[1:]) for day in (1, 2)]  # made up for the test
+    merged = incremental.merge_tagloads_daily(spark, spark.createDataFrame(others, schemas.EVENT), table)
+    assert merged.columns == schemas.TAGLOADS_COLUMNS
+    assert merged.count() == 0
+
+
+def test_a_stopped_merge_is_taken_up_again(spark, scratch_dir, monkeypatch):
+    table = f"{scratch_dir}/daily-stopped"
+    page_views = [_received(day, f"e{day}", _t(day), f"p{day}") for day in (1, 2, 3)]  # made up for the test
+    events = spark.createDataFrame(page_views, schemas.EVENT)
+    marked, mark_done = [], incremental._mark_done
+
+    def stop_at_the_second(*batch):
+        marked.append(batch)
+        if len(marked) == 2:
+            raise KeyboardInterrupt
+        mark_done(*batch)
+
+    with monkeypatch.context() as stopping, pytest.raises(KeyboardInterrupt):
+        stopping.setattr(incremental, "_mark_done", stop_at_the_second)
+        incremental.merge_tagloads_daily(spark, events, table)
+    merged = incremental.merge_tagloads_daily(spark, events, table)
+    assert _rows(merged) == _rows(staging.tagloads(events))
+    assert _versions_days(spark, table)[1] == ["2025-05-02", "2025-05-03"]
