append_impression_batches: write all pending days in one pass

Symptom: Appending impressions of many days read all events once per day, and counted the events of each day twice.
Evidence: 102,665 events of 59 days were scanned 62 times, 6,452,801 rows in all, to write 87,571 impressions.
Fix: Write the slices of all days not yet written in one job, shuffled by day so that each has few files. A day's marker names the folder of its slice, so a stopped run leaves the earlier slices in force. A single day is written without a shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1166 -> 629 s, shuffle 0.00 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 10.29 -> 2.02 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3795 -> 2169 s, shuffle 0.00 -> 10.34 GB, spill 0.00 -> 0.00 GB, read 62.20 -> 12.24 GB, longest task 11 -> 17 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 951 -> 599 s, shuffle 0.00 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 10.29 -> 2.02 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -13,8 +13,10 @@ files) is merged again, and a batch run twice changes nothing.
   are divided). All batches not yet merged are therefore upserted together, so
   that the stored fact is looked through once, not once per day. The fact is
   stored by load day and a merge rewrites only the days it touches.
-* Impressions are appended as one replaceable slice per batch: rerunning a
-  batch overwrites exactly its own slice.
+* Impressions are appended as one replaceable slice per batch. The slices of all
+  batches not yet written are written in one pass over the events. A batch's
+  marker names the version folder that holds its slice, so that rerunning a batch
+  replaces exactly its own slice, and a stopped run leaves the slices in force.
 """
 
 from __future__ import annotations
@@ -56,13 +58,21 @@ def ingest_batches(events: DataFrame) -> list[tuple[str, int]]:
     return batches
 
 
-def batch_rows(events: DataFrame, batch: str) -> DataFrame:
-    """The events of one batch. The day is tested as a half-open range of
-    ingestion times (the session time zone is UTC), which the Parquet scan
-    can check against row-group statistics instead of reading every row."""
-    if batch == NO_INGEST_DAY:
-        return events.where(F.col("event_context.ingested_at").isNull())
-    return events.where(_ingested_between(batch, batch))
+def batch_name() -> Column:
+    """Batch of an event: its UTC day of ingestion as ISO text, or `none`."""
+    return F.coalesce(F.to_date("event_context.ingested_at").cast("string"), F.lit(NO_INGEST_DAY))
+
+
+def batch_rows(events: DataFrame, *batches: str) -> DataFrame:
+    """The events of these batches. Their days are first tested as a half-open
+    range of ingestion times (the session time zone is UTC), which the Parquet
+    scan can check against row-group statistics instead of reading every row;
+    the days in it that are not asked for go after."""
+    days = [batch for batch in batches if batch != NO_INGEST_DAY]
+    asked = _ingested_between(min(days), max(days)) if days else F.lit(False)
+    if NO_INGEST_DAY in batches:
+        asked |= F.col("event_context.ingested_at").isNull()
+    return events.where(asked).where(batch_name().isin(*batches))
 
 
 def _ingested_between(first: str, last: str) -> Column:
@@ -81,8 +91,8 @@ def _done(spark: SparkSession, table: str, batch: str, rows: int) -> bool:
     return store.path_exists(spark, _marker(table, batch, rows))
 
 
-def _mark_done(spark: SparkSession, table: str, batch: str, rows: int) -> None:
-    store.write_marker(spark, _marker(table, batch, rows))
+def _mark_done(spark: SparkSession, table: str, batch: str, rows: int, text: str = "") -> None:
+    store.write_marker(spark, _marker(table, batch, rows), text)
 
 
 # --- page views: upsert -----------------------------------------------------
@@ -165,14 +175,8 @@ def stored_tagloads(spark: SparkSession, table: str) -> DataFrame:
 
 def store_by_batch(events: DataFrame, batches: list[str], table: str) -> str:
     """Store the page-view rows of these batches as one folder per batch; returns their parent."""
-    days = [batch for batch in batches if batch != NO_INGEST_DAY]
-    # The range lets the scan skip row groups; the days in it that are not asked for go after.
-    asked = _ingested_between(min(days), max(days)) if days else F.lit(False)
-    if NO_INGEST_DAY in batches:
-        asked |= F.col("event_context.ingested_at").isNull()
-    name = F.coalesce(F.to_date("event_context.ingested_at").cast("string"), F.lit(NO_INGEST_DAY))
-    rows = staging.tagload_events(events.where(asked)).where(name.isin(batches))
-    rows = rows.select(*_tagload_columns(), name.alias(BATCH)).hint("rebalance", BATCH)
+    rows = staging.tagload_events(batch_rows(events, *batches))
+    rows = rows.select(*_tagload_columns(), batch_name().alias(BATCH)).hint("rebalance", BATCH)
     return store.publish(rows, table, [BATCH])
 
 
@@ -194,26 +198,48 @@ def merge_tagloads_daily(spark: SparkSession, events: DataFrame, table: str) ->
 
 # --- impressions: replaceable daily slices ------------------------------------
 
-def append_impression_batch(events: DataFrame, table: str, batch: str) -> str:
-    """Write one batch's impression rows as its own slice, replacing any
-    earlier write of the same batch."""
-    target = f"{table}/batch={batch}"
-    staging.impressions(batch_rows(events, batch)).write.mode("overwrite").parquet(target)
-    return target
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
+
+def append_impression_batch(events: DataFrame, table: str, *batches: str) -> str:
+    """Write the impression rows of these batches in one pass, a slice for
+    each; returns the new version folder that holds the slices."""
+    # One batch, as in a daily run, is written as it is read, without a shuffle.
+    single = len(batches) == 1
+    name = F.lit(batches[0]) if single else batch_name()
+    rows = staging.impressions(batch_rows(events, *batches).withColumn(BATCH, name), [BATCH])
+    if not single:
+        # Rows of a slice together, so that it has few files; Spark splits large slices.
+        rows = rows.hint("rebalance", BATCH)
+    # A task then has few slices and can write them side by side. By default it
+    # would first sort all its rows by slice in memory.
+    conf = events.sparkSession.conf
+    before = conf.get(OPEN_FILES)
+    conf.set(OPEN_FILES, "20")
+    try:
+        return store.publish(rows, table, [BATCH])
+    finally:
+        conf.set(OPEN_FILES, before)
+
+
+def _slice(spark: SparkSession, table: str, batch: str, rows: int) -> str:
+    """Folder of a written batch; it is missing if the batch has no impressions.
+    Where the marker names no version, the slice lies in the table's own folder."""
+    version = store.read_marker(spark, _marker(table, batch, rows))
+    return f"{table}/{version}/{BATCH}={batch}" if version else f"{table}/{BATCH}={batch}"
 
 
 def append_impression_batches(spark: SparkSession, events: DataFrame, table: str) -> DataFrame:
-    """Append every day's impressions, resuming at the first unwritten batch;
-    returns the stored fact (all committed slices)."""
-    for batch, rows in ingest_batches(events):
-        if _done(spark, table, batch, rows):
-            continue
-        append_impression_batch(events, table, batch)
-        _mark_done(spark, table, batch, rows)
-    # A slice counts once its write committed; a redo stopped midway is
-    # finished by the next run, whose count has no marker yet.
-    slices = [f"{table}/batch={b}" for b, _ in ingest_batches(events)
-              if store.path_exists(spark, f"{table}/batch={b}/_SUCCESS")]
+    """Append the impressions of every day that is not yet written; returns
+    the stored fact (the slices of all days)."""
+    batches = ingest_batches(events)
+    pending = [(batch, rows) for batch, rows in batches if not _done(spark, table, batch, rows)]
+    if pending:
+        written = append_impression_batch(events, table, *[batch for batch, _ in pending])
+        for batch, rows in pending:
+            _mark_done(spark, table, batch, rows, written.rpartition("/")[2])
+    slices = [_slice(spark, table, batch, rows) for batch, rows in batches]
+    slices = [folder for folder in slices if store.path_exists(spark, folder)]
     if not slices:
         return staging.impressions(events.limit(0))
     return spark.read.parquet(*slices).select(*schemas.IMPRESSIONS_COLUMNS)

@@ -9,7 +9,7 @@ pushes the event-name predicate and the column selection into the scan.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -145,13 +145,15 @@ def mounts_with_aliases(events: DataFrame) -> DataFrame:
     return mounts(events, MOUNT_ALIASES)
 
 
-def impressions(events: DataFrame) -> DataFrame:
+def impressions(events: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Impression fact: one row per element of `event_data.products`, repeats
-    kept; image_id from the event, product fields from the element."""
+    kept; image_id from the event, product fields from the element. The columns
+    of `events` named in `also` are added to it."""
     exploded = events.where(name_is(PRODUCT_IMPRESSIONS)).select(
         event_time().alias("event_created_at"),
         *[context(c).alias(c) for c in ("domain", "url", "eid", "publisher_id", "did", "pvid")],
         payload("image_id").alias("image_id"),
+        *also,
         F.explode(payload("products")).alias("_p"),
     )
     return exploded.select(
@@ -163,6 +165,7 @@ def impressions(events: DataFrame) -> DataFrame:
         F.col("_p.product_price").cast(schemas.PRICE).alias("product_price"),
         F.col("_p.product_image_url").alias("product_image_url"),
         F.col("_p.brand_id").alias("brand_id"),
+        *also,
     )
 
 
