merge_tagloads_incremental: reduce page views of new days only once

Symptom: Page views of days that the stored fact does not hold yet were reduced to one row per page view twice.
Evidence: On a first load of 102,665 events the second reduction had nothing stored to merge with, but sorted and shuffled all page views again.
Fix: Reduce again only if one of the days to write has stored rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2266 -> 650 s, shuffle 4.46 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 6.26 -> 1.31 GB, longest task 5 -> 9 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 4460 -> 1491 s, shuffle 26.69 -> 6.78 GB, spill 0.00 -> 0.00 GB, read 35.14 -> 7.89 GB, longest task 10 -> 17 s, peak JVM execution memory of a task 537 -> 470 MB; with hot keys, at 1 GB of input CPU 2445 -> 535 s, shuffle 4.46 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 6.26 -> 1.32 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -156,9 +156,10 @@ def upsert_tagload_rows(spark: SparkSession, rows: DataFrame, table: str) -> Non
             touched |= {r[LOAD_DAY] for r in hit.collect()}
         if not touched:
             return
-        old = store.read_partitions(
-            spark, [stored[d] for d in sorted(touched) if d in stored], _TAGLOADS_SCHEMA)
-        merged = first_tagloads(old.unionByName(new.drop(LOAD_DAY)))
+        merged = new.drop(LOAD_DAY)
+        if held := [stored[d] for d in sorted(touched) if d in stored]:
+            old = store.read_partitions(spark, held, _TAGLOADS_SCHEMA)
+            merged = first_tagloads(old.unionByName(merged))
         # Rows of a day together, so that a day has few files; Spark splits large days.
         by_day = merged.withColumn(LOAD_DAY, load_day(F.col("tagload_at"))).hint("rebalance", LOAD_DAY)
         store.publish_partitions(by_day, table, LOAD_DAY, sorted(touched))

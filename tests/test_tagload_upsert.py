@@ -142,3 +142,19 @@ def test_a_stopped_merge_is_taken_up_again(spark, scratch_dir, monkeypatch):
     merged = incremental.merge_tagloads_daily(spark, events, table)
     assert _rows(merged) == _rows(staging.tagloads(events))
     assert _versions_days(spark, table)[1] == ["2025-05-02", "2025-05-03"]
+
+
+def test_page_views_of_new_days_are_reduced_only_once(spark, scratch_dir, monkeypatch):
+    table, reduced, first_tagloads = f"{scratch_dir}/upsert-new-days", [], incremental.first_tagloads
+    monkeypatch.setattr(incremental, "first_tagloads", lambda rows: reduced.append(rows) or first_tagloads(rows))
+    everything = []
+    # Made-up page views for the test: a first load, a new day, and a repeated page view.
+    for times, rows in ((1, [_tagload("e1", _t(1), "p1"), _tagload("e2", _t(1, 2), "p1"), _tagload("e3", None, "p2")]),
+                        (1, [_tagload("e4", _t(2), "p3"), _tagload("e4", _t(2), "p3")]),
+                        (2, [_tagload("e5", _t(3), "p1", "/later")])):
+        everything += rows
+        reduced.clear()
+        incremental.upsert_tagloads(spark, spark.createDataFrame(rows, schemas.EVENT), table)
+        assert len(reduced) == times
+        assert _rows(incremental.stored_tagloads(spark, table)) == _rows(
+            staging.tagloads(spark.createDataFrame(everything, schemas.EVENT)))
